@@ -53,11 +53,11 @@ def percent_text(value: Column) -> Column:
     50 gives '50.0%', 33.333 gives '33.33%', -12.5 gives '-12.5%'.
     ``value`` must already be rounded to two decimals.
     """
-    two = F.format_string("%.2f", value.cast(DecimalType(38, 2)))
+    two = value.cast(DecimalType(38, 2)).cast("string")
     return F.concat(F.regexp_replace(two, r"(\.\d)0$", "$1"), F.lit("%"))
 
 
 def signed_percent_text(value: Column) -> Column:
     """A signed percentage with two decimals, such as '+12.34%' or '-5.00%'."""
-    two = F.format_string("%.2f", value.cast(DecimalType(38, 2)))
+    two = value.cast(DecimalType(38, 2)).cast("string")
     return F.concat(F.when(value >= 0, F.lit("+")).otherwise(F.lit("")), two, F.lit("%"))
