@@ -42,9 +42,14 @@ def r2(c: Column) -> Column:
     return round_half_away(c, 2)
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """Exact quotient of a decimal by a count or decimal; NULL when the divisor is 0."""
-    return F.try_divide(numerator.cast(DecimalType(38, 10)), denominator.cast(DecimalType(20, 0)))
+def ratio(numerator: Column, denominator: Column, denominator_scale: int = 0) -> Column:
+    """Quotient of exact values, kept to at least 16 decimals; NULL when the divisor is 0.
+
+    The numerator may hold up to 20 integer digits and 10 decimals, the divisor
+    18 integer digits and ``denominator_scale`` decimals (0 for counts, 2 for
+    amounts already rounded to cents).
+    """
+    return F.try_divide(numerator.cast(DecimalType(30, 10)), denominator.cast(DecimalType(20, denominator_scale)))
 
 
 def percent_text(value: Column) -> Column:

@@ -173,16 +173,19 @@ def lag_analysis(spark: SparkSession, data_dir: str, risk_days: float = 30) -> D
     lagged = lag_within(orders, ["customer_id"], [F.col("order_ts"), F.col("order_id")], {"order_ts": "previous_order_date"})
     secs = F.timestamp_diff("SECOND", F.col("previous_order_date"), F.col("order_ts"))
     gaps = lagged.withColumn("_gap", F.round(ratio(secs, F.lit(86400)), 2))
-    means = gaps.groupBy(F.col("customer_id").alias("_cid")).agg(F.avg("_gap").alias("_mean"))
+    means = gaps.groupBy(F.col("customer_id").alias("_cid")).agg(
+        F.sum("_gap").alias("_gap_sum"), F.count("_gap").alias("_gaps")
+    )
     joined = gaps.join(means, F.col("customer_id") == F.col("_cid"))
+    at_risk = (F.col("_gaps") > 0) & (F.col("_gap_sum") > F.lit(risk_days) * F.col("_gaps"))
     return joined.select(
         "customer_id",
         "order_id",
         F.col("order_ts").alias("order_date"),
         "previous_order_date",
         F.col("_gap").cast("double").alias("days_gap"),
-        F.round(F.col("_mean"), 2).cast("double").alias("avg_gap"),
-        F.when(F.col("_mean") > F.lit(risk_days), "At Risk").otherwise("Active").alias("risk_status"),
+        F.round(ratio(F.col("_gap_sum"), F.col("_gaps")), 2).cast("double").alias("avg_gap"),
+        F.when(at_risk, "At Risk").otherwise("Active").alias("risk_status"),
     )
 
 
@@ -236,7 +239,7 @@ def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     prev = F.lag("_rev").over(Window.partitionBy("_m").orderBy("year"))
     staged = monthly.withColumn("_prev", prev)
-    growth = F.round(ratio((F.col("_rev") - F.col("_prev")) * 100, F.lit(1)) / F.col("_prev"), 2)
+    growth = F.round(ratio((F.col("_rev") - F.col("_prev")) * 100, F.col("_prev"), 2), 2)
     text = F.when(F.col("_prev").isNull() | (F.col("_prev") == 0), F.lit("N/A")).otherwise(percent_text(growth))
     return staged.select(
         F.col("year").cast("int").alias("year"),
@@ -274,7 +277,7 @@ def cumulative_dist(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     total = value.select(F.sum("_value")).scalar()
     joined = value.join(cum, F.col("_value") == F.col("_lv"))
-    pct = F.round(F.try_divide((F.col("_cum") * 100).cast(DecimalType(38, 10)), total), 2)
+    pct = F.round(ratio(F.col("_cum") * 100, total, 2), 2)
     return joined.select(
         "customer_id",
         F.col("_value").cast("double").alias("revenue"),
@@ -467,7 +470,7 @@ def period_comparison(spark: SparkSession, data_dir: str, kind: str = "monthly",
         F.coalesce("_prev", F.lit(0)).cast(DecimalType(38, 2)).alias("_prev"),
         F.coalesce("_now", F.lit(0)).cast(DecimalType(38, 2)).alias("_now"),
     )
-    change = F.round(F.try_divide(((F.col("_now") - F.col("_prev")) * 100).cast(DecimalType(38, 10)), F.col("_prev")), 2)
+    change = F.round(ratio((F.col("_now") - F.col("_prev")) * 100, F.col("_prev"), 2), 2)
     return full.select(
         "metric",
         F.col("_prev").cast("double").alias("previous_period"),
