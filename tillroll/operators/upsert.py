@@ -47,8 +47,8 @@ def batch_audit(target: DataFrame, changes: DataFrame, key: str, batch: str) ->
     """Per batch: rows, keys updated and inserted, target keys untouched, table size after.
 
     A key is updated by batch b when it was in the target or in an earlier batch,
-    else inserted.  Sizes come from the number of keys first seen up to each
-    batch, a table with one row per batch.
+    else inserted.  The size before batch b is the target's key count plus the
+    inserts of earlier batches, a running sum over one row per batch.
     """
     batches = changes.dropDuplicates()
     keys = target.select(key, F.lit(0).alias("_first")).unionByName(batches.select(key, F.col(batch).alias("_first")))
@@ -58,10 +58,10 @@ def batch_audit(target: DataFrame, changes: DataFrame, key: str, batch: str) ->
         F.count_if(F.col("_first") < F.col(batch)).alias("updated"),
         F.count_if(F.col("_first") == F.col(batch)).alias("inserted"),
     )
-    new_keys = first.groupBy("_first").agg(F.count(F.lit(1)).alias("_new"))
-    upto = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
-    before = new_keys.select(F.col("_first").alias(batch), F.coalesce(F.sum("_new").over(upto), F.lit(0)).alias("_before"))
-    audit = per_batch.join(before, batch)
+    base = target.select(key).distinct().select(F.count(F.lit(1))).scalar()
+    earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    before = base + F.coalesce(F.sum("inserted").over(earlier), F.lit(0))
+    audit = per_batch.withColumn("_before", before)
     return audit.select(
         F.col(batch).cast("int").alias("batch_id"),
         "batch_rows",
