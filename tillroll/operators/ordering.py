@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,10 +51,21 @@ def _partition_offsets(tagged: DataFrame, value: str | None = None) -> DataFrame
 
 
 def _tagged(df: DataFrame, order: Sequence) -> DataFrame:
+    """Range-partitioned, locally sorted and numbered rows, written to the checkpoint folder.
+
+    The input is cached for the range sampling and the shuffle, and the numbered
+    rows for the count and the checkpoint write, so the upstream plan runs once.
+    """
     checkpoint_root(df.sparkSession)
     keys = _as_cols(order)
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return ranged.withColumn(_MONO, F.monotonically_increasing_id()).checkpoint(eager=True)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    numbered = ranged.withColumn(_MONO, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return numbered.checkpoint(eager=True)
+    finally:
+        numbered.unpersist()
+        source.unpersist()
 
 
 def with_sequence(df: DataFrame, order: Sequence) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import DecimalType
 from tillroll.functions.dates import month_index, month_text
 from tillroll.functions.money import percent_text, r2, ratio, signed_percent_text
 from tillroll.operators.constraints import delete_restricted, delete_with_dependents
-from tillroll.operators.ordering import dense_rank_within, lag_within, ntile_by, with_running_sum
+from tillroll.operators.ordering import SEQ, dense_rank_within, lag_within, ntile_by, with_running_sum
 from tillroll.plans.shop import AS_OF, CUSTOMER_COLUMNS, LINE_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, facts, read_clean_shop
 from tillroll.session import new_output_dir
 from tillroll.sources.files import sink_parquet
@@ -266,17 +266,16 @@ def category_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_dist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto curve: revenue per customer, cumulative revenue from the top and its share.
 
-    Tied customers share one cumulative value.  The running sum is taken over the
-    distinct revenue values (so ties collapse by partial aggregation first) and
-    joined back to the customers.
+    Tied customers share one cumulative value: the running sum over customers
+    (revenue descending, then id) taken at the last customer of the tie.  The
+    running sum is materialised once, so the total and the tie ends read it
+    instead of recomputing the fact rows.
     """
     value = _customer_value(_facts(spark, data_dir))
-    levels = value.groupBy("_value").agg(F.sum("_value").alias("_level_sum"))
-    cum = with_running_sum(levels, [F.col("_value").desc()], "_level_sum", "_cum").select(
-        F.col("_value").alias("_lv"), "_cum"
-    )
-    total = value.select(F.sum("_value")).scalar()
-    joined = value.join(cum, F.col("_value") == F.col("_lv"))
+    running = with_running_sum(value, [F.col("_value").desc(), F.col("customer_id")], "_value", "_run")
+    tie_end = running.groupBy(F.col("_value").alias("_tv")).agg(F.max_by("_run", SEQ).alias("_cum"))
+    total = running.select(F.max_by("_run", SEQ)).scalar()
+    joined = running.join(tie_end, F.col("_value") == F.col("_tv"))
     pct = F.round(ratio(F.col("_cum") * 100, total, 2), 2)
     return joined.select(
         "customer_id",
