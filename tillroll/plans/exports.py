@@ -8,6 +8,8 @@ parallel.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -124,18 +126,22 @@ def file_check_and_copy(
     """
     out = target or new_output_dir(spark, "file-copy")
     manifest = file_manifest(spark, data_dir, "*.parquet")
-    names = [t.rsplit("/", 1)[1] for t in (table_path(data_dir, n) for n in tables)]
-    rows = []
-    for name in names:
+    wanted = [table_path(data_dir, n).rsplit("/", 1)[1] for n in tables]
+    present = {r.file_name for r in manifest.select("file_name").collect()}
+    names = [n for n in wanted if n in present]
+    def check(name: str) -> tuple:
         source = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}")
         n = source.count()
-        copied, matched = 0, False
-        if n > 0:
-            source.write.mode("overwrite").parquet(f"{out}/{name}")
-            copy = spark.read.parquet(f"{out}/{name}")
-            copied = copy.count()
-            matched = copied == n and copy.exceptAll(source).limit(1).count() == 0 and source.exceptAll(copy).limit(1).count() == 0
-        rows.append((name, n, copied, matched))
+        if n == 0:
+            return name, 0, 0, False
+        source.write.mode("overwrite").parquet(f"{out}/{name}")
+        copy = spark.read.parquet(f"{out}/{name}")
+        copied = copy.count()
+        # Equal sizes and nothing of the copy missing from the source: the same multiset.
+        return name, n, copied, copied == n and copy.exceptAll(source).limit(1).count() == 0
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        rows = list(pool.map(check, names))
     checks = spark.createDataFrame(rows, "file_name string, source_rows long, copied_rows long, matched boolean")
     return manifest.join(checks, "file_name").select(
         "file_name",

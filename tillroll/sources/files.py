@@ -105,8 +105,12 @@ def sql_over_views(spark: SparkSession, tables: dict, sql: str, args: dict | Non
     return spark.sql(sql, args=args or {})
 
 
-def file_manifest(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Name, size and modification time of each file in a folder, without reading contents."""
+def file_manifest(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:
+    """Name, size and modification time of each dataset file in a folder, contents unread.
+
+    A dataset stored as a folder of part files (``<name>.parquet/part-*``) counts as
+    one entry named after the folder, with the parts' total size and latest time.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
@@ -114,9 +118,9 @@ def file_manifest(spark: SparkSession, path: str, pattern: str = "*") -> DataFra
         .load(path)
         .select("path", "length", "modificationTime")
     )
-    return files.select(
-        F.col("path"),
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        F.col("length").cast("bigint").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
+    root = path.rstrip("/").rsplit("/", 1)[-1]
+    entry = F.regexp_extract("path", "/" + root.replace(".", r"\.") + r"/([^/]+)", 1)
+    return files.groupBy(entry.alias("file_name")).agg(
+        F.sum("length").cast("bigint").alias("size_bytes"),
+        F.max("modificationTime").alias("modified_at"),
     )
