@@ -6,7 +6,8 @@ global windows and self-joins, so it checks the Spark plans independently.
 A file whose first line is ``-- with: clean_shop`` reads the clean shop
 (``kept_customers``, ``kept_products``, ``clean_orders``, ``facts``) defined
 once in ``sql/_clean_shop.sql``; a file starting ``-- with: normalized_sales``
-reads ``sales_customers`` and ``sales_lines`` from ``sql/_normalized_sales.sql``.
+reads ``sales_customers`` and ``sales_lines`` from ``sql/_normalized_sales.sql``, and
+``-- with: enriched_sales`` the enriched store-sales lines of ``sql/_enriched_sales.sql``.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ _MODULES = (
     "tillroll.plans.catalog",
     "tillroll.plans.profiles",
     "tillroll.plans.exports",
+    "tillroll.streaming.changes",
 )
 
 
