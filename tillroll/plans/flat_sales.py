@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_us_date
 from tillroll.functions.money import money, r2, ratio
 from tillroll.operators.cleaning import dedup_rows, fill_nulls, replace_empty
-from tillroll.sources.tables import read_table
+from tillroll.operators import relational
+from tillroll.session import new_output_dir
+from tillroll.sources.files import sink_csv
+from tillroll.sources.tables import RETAIL_TABLES, read_table
 
 FLAT_COLUMNS = [
     "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment",
@@ -386,3 +389,87 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = repeated(read_flat_sales(spark, data_dir), "flat_sales", "order_id")
     master = repeated(read_table(spark, data_dir, "customer_master"), "customer_master", "customer_id")
     return flat.unionByName(master).orderBy(F.col("copies").desc(), "key_value", "table_name")
+
+
+# ---------------------------------------------------------------- enriched summary pipeline
+
+
+def summary_lines(sales: DataFrame) -> DataFrame:
+    """Lines for the summary pipeline: repeats dropped, measures and labels filled,
+    dates parsed, and per-line margin, revenue class and shipping days added.
+
+    The margin is r2(100 x profit / sales), NULL when sales is 0.
+    """
+    filled = fill_nulls(
+        dedup_rows(sales),
+        {
+            "sales": 0.0, "profit": 0.0, "discount": 0.0, "quantity": 0,
+            "region": UNKNOWN, "category": UNKNOWN, "segment": UNKNOWN, "ship_mode": UNKNOWN, "sub_category": UNKNOWN,
+        },
+    )
+    return filled.withColumns(
+        {
+            "profit_margin": F.round(ratio(money("profit") * 100, money("sales"), 6), 2),
+            "revenue_class": revenue_class(F.col("sales")),
+            "shipping_days": shipping_days(filled),
+        }
+    )
+
+
+def _mean_margin() -> Column:
+    return F.round(ratio(F.sum("profit_margin"), F.count("profit_margin")), 2).cast("double")
+
+
+def _mean_days() -> Column:
+    return F.round(ratio(F.sum("shipping_days"), F.count("shipping_days")), 1).cast("double")
+
+
+def business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of overall KPIs: revenue, profit, mean line value, mean line margin,
+    mean discount, mean shipping days (one decimal) and units."""
+    return summary_lines(read_flat_sales(spark, data_dir)).agg(
+        _sum2("sales").alias("Total_Revenue"),
+        _sum2("profit").alias("Total_Profit"),
+        _avg2("sales").alias("Avg_Order_Value"),
+        _mean_margin().alias("Avg_Profit_Margin_Pct"),
+        _avg2("discount").alias("Avg_Discount"),
+        _mean_days().alias("Avg_Shipping_Days"),
+        F.sum("quantity").cast("bigint").alias("Total_Units_Sold"),
+    )
+
+
+def region_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and category: lines, sales, profit, mean line margin and mean shipping days."""
+    return _region_category(summary_lines(read_flat_sales(spark, data_dir)))
+
+
+def _region_category(lines: DataFrame) -> DataFrame:
+    return (
+        lines.groupBy("region", "category")
+        .agg(
+            _lines().alias("Total_Orders"),
+            _sum2("sales").alias("Total_Sales"),
+            _sum2("profit").alias("Total_Profit"),
+            _mean_margin().alias("Avg_Profit_Margin_Pct"),
+            _mean_days().alias("Avg_Shipping_Days"),
+        )
+        .orderBy(F.col("Total_Sales").desc(), "region", "category")
+    )
+
+
+def sales_summary_pipeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and enrich every store-sales line, summarise by region and category, write a header CSV.
+
+    The summary has one row per (region, category), so it is written as a
+    single small file.
+    """
+    out = out_dir or new_output_dir(spark, "sales-summary")
+    summary = _region_category(summary_lines(read_flat_sales(spark, data_dir)))
+    sink_csv(summary, f"{out}/results", single_file=True)
+    # The rows as computed: in CSV an empty label and a missing one read back alike.
+    return summary
+
+
+def table_row_counts(spark: SparkSession, data_dir: str, tables=RETAIL_TABLES) -> DataFrame:
+    """One labelled row count per raw table."""
+    return relational.table_row_counts({t: read_table(spark, data_dir, t) for t in tables})

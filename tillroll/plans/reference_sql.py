@@ -7,7 +7,8 @@ A file whose first line is ``-- with: clean_shop`` reads the clean shop
 (``kept_customers``, ``kept_products``, ``clean_orders``, ``facts``) defined
 once in ``sql/_clean_shop.sql``; a file starting ``-- with: normalized_sales``
 reads ``sales_customers`` and ``sales_lines`` from ``sql/_normalized_sales.sql``, and
-``-- with: enriched_sales`` the enriched store-sales lines of ``sql/_enriched_sales.sql``.
+``-- with: enriched_sales`` the enriched store-sales lines of ``sql/_enriched_sales.sql``, and
+``-- with: summary_lines`` the summary-pipeline lines of ``sql/_summary_lines.sql``.
 """
 
 from __future__ import annotations
