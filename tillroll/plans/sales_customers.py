@@ -65,6 +65,7 @@ def _totals(lines: DataFrame) -> DataFrame:
     """Per customer id: exact total sales (rounded) and distinct orders."""
     return lines.groupBy("customer_id").agg(
         F.round(F.sum(money("sales")), 2).alias("_total"),
+        F.round(F.sum(money("profit")), 2).alias("_profit"),
         F.count_distinct("order_id").cast("bigint").alias("total_orders"),
     )
 
@@ -175,6 +176,18 @@ def customer_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("sales_rank", *CUSTOMER_ROW, F.col("_total").cast("double").alias("total_sales"))
 
 
+def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer row with its sales rank, total sales, total profit and distinct orders."""
+    rows = _customer_rows_with_totals(_normalized(spark, data_dir)).select(*CUSTOMER_ROW, "_total", "_profit", "total_orders")
+    ranked = rank_by(rows, F.col("_total").desc_nulls_first(), "_total", _tiebreak(), "sales_rank")
+    return ranked.select(
+        "sales_rank", *CUSTOMER_ROW,
+        F.col("_total").cast("double").alias("total_sales"),
+        F.col("_profit").cast("double").alias("total_profit"),
+        "total_orders",
+    )
+
+
 def top_ranked_customers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Customer rows ranked k or better by total sales, every tie kept.
 
