@@ -15,6 +15,14 @@ BAD = re.compile(r"(CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Arr
 BOUNDED_WINDOWS = re.compile(r"Window \[sum\((_n|inserted|_c)#")
 
 
+@pytest.fixture(autouse=True)
+def distributed_orderings(monkeypatch):
+    """Inspect the plans that large inputs get."""
+    from tillroll.operators import ordering
+
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+
+
 def _plan(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 

@@ -14,6 +14,10 @@ work spreads over the cluster:
 
 Ranks, tiles, lags and running sums are then equi-joins and partial
 aggregations on top of the global position.
+
+Like a broadcast threshold, an input proven small (a bounded count finds at
+most ``SINGLE_TASK_ROWS`` rows) is ordered by a plain window in one task, which
+skips the sampling and offset jobs; anything larger takes the distributed path.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint_root
 
 SEQ = "_seq"
+# Largest input ordered in a single task; set to 0 to always use the distributed path.
+SINGLE_TASK_ROWS = 200_000
 _MONO = "_mono"
 _PART = "_part"
 _LOCAL_BITS = 33
@@ -68,11 +74,31 @@ def _tagged(df: DataFrame, order: Sequence) -> DataFrame:
         source.unpersist()
 
 
+def _small(source: DataFrame) -> bool:
+    """True when ``source`` has at most SINGLE_TASK_ROWS rows (the count stops early)."""
+    limit = SINGLE_TASK_ROWS
+    return limit > 0 and source.limit(limit + 1).count() <= limit
+
+
+def _pinned(source: DataFrame, result: DataFrame) -> DataFrame:
+    """Materialise ``result`` in the checkpoint folder and release the cached input."""
+    try:
+        return result.checkpoint(eager=True)
+    finally:
+        source.unpersist()
+
+
 def with_sequence(df: DataFrame, order: Sequence) -> DataFrame:
     """Add ``_seq``, the 0-based position of each row in ``order``.
 
     ``order`` must be a strict total order: end it with a unique key.
     """
+    checkpoint_root(df.sparkSession)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _small(source):
+        position = F.row_number().over(Window.orderBy(*_as_cols(order))) - 1
+        return _pinned(source, source.withColumn(SEQ, position))
+    source.unpersist()
     tagged = _tagged(df, order)
     offsets = _partition_offsets(tagged)
     local = F.col(_MONO).bitwiseAND((1 << _LOCAL_BITS) - 1)
@@ -86,6 +112,13 @@ def with_running_sum(df: DataFrame, order: Sequence, value: str, name: str) -> D
     ``order`` must be a strict total order; ``value`` should be exact (integer or
     decimal) so that the sum does not depend on the partitioning.
     """
+    checkpoint_root(df.sparkSession)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _small(source):
+        w = Window.orderBy(*_as_cols(order))
+        running = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        return _pinned(source, source.withColumns({SEQ: F.row_number().over(w) - 1, name: running}))
+    source.unpersist()
     tagged = _tagged(df, order)
     offsets = _partition_offsets(tagged, value)
     part = F.shiftright(F.col(_MONO), _LOCAL_BITS)

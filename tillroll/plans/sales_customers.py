@@ -100,8 +100,8 @@ def lines_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     subqueries rather than collected to the driver.
     """
     n = _normalized(spark, data_dir)
-    stats = n.lines.agg(F.sum(money("sales")).alias("_s"), F.count("sales").alias("_c"))
-    total, count = stats.select("_s").scalar(), stats.select("_c").scalar()
+    stats = n.lines.select(F.struct(F.sum(money("sales")).alias("s"), F.count("sales").alias("c"))).scalar()
+    total, count = stats.getField("s"), stats.getField("c")
     above = n.lines.filter(money("sales") * count > total)
     names = n.customers.select(F.col("customer_id").alias("_cid"), "customer_name")
     mean = F.round(F.try_divide(total.cast("decimal(30,10)"), count.cast("decimal(20,0)")), 2)
@@ -145,8 +145,8 @@ def customers_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose rounded total exceeds the mean of all customers' rounded totals."""
     n = _normalized(spark, data_dir)
     totals = _totals(n.lines)
-    stats = totals.agg(F.sum("_total").alias("_s"), F.count("_total").alias("_c"))
-    total, count = stats.select("_s").scalar(), stats.select("_c").scalar()
+    stats = totals.select(F.struct(F.sum("_total").alias("s"), F.count("_total").alias("c"))).scalar()
+    total, count = stats.getField("s"), stats.getField("c")
     above = totals.filter(F.col("_total") * count > total).withColumnRenamed("customer_id", "_cid")
     mean = F.round(F.try_divide(total.cast("decimal(30,10)"), count.cast("decimal(20,0)")), 2)
     return (
@@ -197,10 +197,10 @@ def top_ranked_customers(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     """
     rows = _ranked_rows(_normalized(spark, data_dir))
     order = [F.col("_total").desc_nulls_first()] + _tiebreak()
-    kth = rows.orderBy(*order).limit(k).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_total").alias("_low"), F.count("_total").alias("_known")
-    )
-    n_rows, low, known = kth.select("_n").scalar(), kth.select("_low").scalar(), kth.select("_known").scalar()
+    kth = rows.orderBy(*order).limit(k).select(
+        F.struct(F.count(F.lit(1)).alias("n"), F.min("_total").alias("low"), F.count("_total").alias("known"))
+    ).scalar()
+    n_rows, low, known = kth.getField("n"), kth.getField("low"), kth.getField("known")
     # Fewer than k rows: keep all.  k-th total NULL (only NULLs so far): keep the NULLs.
     keep = (n_rows < k) | F.col("_total").isNull() | ((known == n_rows) & (F.col("_total") >= low))
     kept = rows.filter(keep)

@@ -52,7 +52,7 @@ def annotate_orders(orders: DataFrame, kept_customers: DataFrame, as_of: str = A
     """Distinct orders with ``order_ts``, customer attributes and broken rules."""
     o = dedup_rows(orders).withColumn("order_ts", standardize_timestamp(F.col("order_date")))
     known = kept_customers.select(
-        F.col("customer_id").alias("_cid"), "customer_name", "customer_type", F.lit(True).alias("_known")
+        F.col("customer_id").alias("_cid"), "customer_name", "customer_type", "registration_date", F.lit(True).alias("_known")
     )
     o = o.join(known, F.col("customer_id") == F.col("_cid"), "left").drop("_cid")
     rules = [

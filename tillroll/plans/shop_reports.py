@@ -310,45 +310,53 @@ def co_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def _retention(members: DataFrame, activity: DataFrame, horizon: int) -> DataFrame:
     """Cohort sizes and distinct active members at month offsets 0..horizon.
 
-    ``members``: (customer_id, cohort_month, _anchor) with ``_anchor`` the month
-    index of the cohort; ``activity``: (customer_id, _month) of each order.
+    ``members``: (customer_id, cohort_month), one row per customer;
+    ``activity``: (cohort_month, customer_id, _k) with ``_k`` the month offset of an order.
     """
     sizes = members.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    offsets = (
-        activity.join(members, "customer_id")
-        .select("cohort_month", "customer_id", (F.col("_month") - F.col("_anchor")).alias("_k"))
-        .filter(F.col("_k").between(0, horizon))
-        .distinct()
-    )
-    active = offsets.groupBy("cohort_month").pivot("_k", list(range(horizon + 1))).agg(F.count(F.lit(1)))
-    joined = sizes.join(active, "cohort_month", "left")
+    offsets = activity.filter(F.col("_k").between(0, horizon)).select("cohort_month", "customer_id", "_k").distinct()
+    active = offsets.groupBy(F.col("cohort_month").alias("_cm")).agg(
+        *[F.count_if(F.col("_k") == k).alias(f"_a{k}") for k in range(horizon + 1)]
+    )
+    joined = sizes.join(active, sizes["cohort_month"].eqNullSafe(active["_cm"]), "left")
     cols = [F.col("cohort_month"), F.col("cohort_size").cast("bigint")]
     for k in range(horizon + 1):
-        n = F.coalesce(F.col(str(k)), F.lit(0)).cast("bigint")
+        n = F.coalesce(F.col(f"_a{k}"), F.lit(0)).cast("bigint")
         share = F.round(ratio(n * 100, F.col("cohort_size")), 2)
         cols += [n.alias(f"m{k}_active"), percent_text(share).alias(f"m{k}_retention")]
     return joined.select(*cols).orderBy("cohort_month")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
-    """Registration-month cohorts: size and share of members ordering in months 0..horizon."""
+    """Registration-month cohorts: size and share of members ordering in months 0..horizon.
+
+    Clean orders already carry their customer's registration date, so the
+    month offset of every order needs no further join.
+    """
     clean = read_clean_shop(spark, data_dir)
-    reg = F.try_to_date(F.col("registration_date"), "yyyy-MM-dd")
-    members = clean.customers.select(
-        "customer_id", month_text(reg).alias("cohort_month"), month_index(reg).alias("_anchor")
+
+    def reg():
+        return F.try_to_date(F.col("registration_date"), "yyyy-MM-dd")
+
+    members = clean.customers.select("customer_id", month_text(reg()).alias("cohort_month"))
+    activity = clean.orders.select(
+        month_text(reg()).alias("cohort_month"),
+        "customer_id",
+        (month_index(F.col("order_ts")) - month_index(reg())).alias("_k"),
     )
-    activity = clean.orders.select("customer_id", month_index(F.col("order_ts")).alias("_month"))
     return _retention(members, activity, horizon)
 
 
 def first_purchase_retention(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """Cohorts by month of first order: size and share ordering in months 0..horizon after it."""
     orders = read_clean_shop(spark, data_dir).orders
-    first = orders.groupBy("customer_id").agg(F.min("order_ts").alias("_first"))
-    members = first.select(
-        "customer_id", month_text(F.col("_first")).alias("cohort_month"), month_index(F.col("_first")).alias("_anchor")
+    first = orders.groupBy(F.col("customer_id").alias("_cid")).agg(F.min("order_ts").alias("_first"))
+    members = first.select(F.col("_cid").alias("customer_id"), month_text(F.col("_first")).alias("cohort_month"))
+    activity = orders.join(first, F.col("customer_id") == F.col("_cid")).select(
+        month_text(F.col("_first")).alias("cohort_month"),
+        "customer_id",
+        (month_index(F.col("order_ts")) - month_index(F.col("_first"))).alias("_k"),
     )
-    activity = orders.select("customer_id", month_index(F.col("order_ts")).alias("_month"))
     return _retention(members, activity, horizon)
 
 
@@ -432,45 +440,52 @@ def period_bounds(kind: str, start: str) -> tuple[date, date, date]:
 
 
 def period_comparison(spark: SparkSession, data_dir: str, kind: str = "monthly", start: str = "2025-03-01") -> DataFrame:
-    """Orders, net revenue and customers of a period against the equal-length period before it."""
+    """Orders, net revenue and customers of a period against the equal-length period before it.
+
+    Orders count whether or not they have lines.  One conditional aggregation
+    over the orders of both periods and one over their lines give the six figures.
+    """
     prev_start, cur_start, cur_end = period_bounds(kind, start)
     clean = read_clean_shop(spark, data_dir)
     ts = F.col("order_ts")
     lo, mid, hi = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (prev_start, cur_start, cur_end))
-    current = (ts >= mid).cast("int")
-
-    orders = clean.orders.filter((ts >= lo) & (ts < hi)).select("order_id", "customer_id", current.alias("_cur"))
-    o = orders.groupBy("_cur").agg(
-        F.count_distinct("order_id").alias("_orders"),
-        F.count_distinct(F.when(F.trim(F.col("customer_id")) != "", F.col("customer_id"))).alias("_customers"),
-    )
-    lines = facts(clean).filter((ts >= lo) & (ts < hi)).groupBy(current.alias("_cur")).agg(
-        F.round(F.sum("net"), 2).alias("_revenue")
-    )
-    both = o.join(lines, "_cur", "full").select(
-        F.coalesce(o["_cur"], lines["_cur"]).alias("_cur"), "_orders", "_revenue", "_customers"
-    )
-    long = both.select(
-        "_cur",
-        F.expr(
-            "stack(3, 'Total Orders', cast(_orders as decimal(38,2)), "
-            "'Total Revenue', cast(_revenue as decimal(38,2)), "
-            "'Unique Customers', cast(_customers as decimal(38,2))) as (metric, _v)"
-        ),
-    )
-    names = spark.createDataFrame([("Total Orders", 0), ("Total Revenue", 1), ("Unique Customers", 2)], "metric string, _pos int")
-    wide = long.groupBy("metric").agg(
-        F.coalesce(F.sum(F.when(F.col("_cur") == 0, F.col("_v"))), F.lit(0)).alias("_prev"),
-        F.coalesce(F.sum(F.when(F.col("_cur") == 1, F.col("_v"))), F.lit(0)).alias("_now"),
-    )
-    full = names.join(wide, "metric", "left").select(
-        "metric",
-        "_pos",
-        F.coalesce("_prev", F.lit(0)).cast(DecimalType(38, 2)).alias("_prev"),
-        F.coalesce("_now", F.lit(0)).cast(DecimalType(38, 2)).alias("_now"),
-    )
+    in_range = (ts >= lo) & (ts < hi)
+    now = ts >= mid
+
+    def both(agg, col):
+        return [agg(F.when(~now, col)).alias("_p"), agg(F.when(now, col)).alias("_n")]
+
+    named = F.when(F.trim(F.col("customer_id")) != "", F.col("customer_id"))
+    orders = clean.orders.filter(in_range)
+    counts = orders.agg(
+        F.struct(*both(F.count_distinct, F.col("order_id"))).alias("orders"),
+        F.struct(*both(F.count_distinct, named)).alias("customers"),
+    )
+    net = F.col("net")
+    revenue = facts(clean).filter(in_range).select(
+        F.struct(
+            F.coalesce(F.round(F.sum(F.when(~now, net)), 2), F.lit(0)).alias("_p"),
+            F.coalesce(F.round(F.sum(F.when(now, net)), 2), F.lit(0)).alias("_n"),
+        )
+    ).scalar()
+    money = DecimalType(38, 2)
+
+    def metric(pos: int, name: str, prev, cur):
+        return F.struct(
+            F.lit(pos).alias("_pos"), F.lit(name).alias("metric"), prev.cast(money).alias("_prev"), cur.cast(money).alias("_now")
+        )
+
+    rows = counts.select(
+        F.explode(
+            F.array(
+                metric(0, "Total Orders", F.col("orders._p"), F.col("orders._n")),
+                metric(1, "Total Revenue", revenue.getField("_p"), revenue.getField("_n")),
+                metric(2, "Unique Customers", F.col("customers._p"), F.col("customers._n")),
+            )
+        ).alias("_m")
+    ).select("_m.*")
     change = F.round(ratio((F.col("_now") - F.col("_prev")) * 100, F.col("_prev"), 2), 2)
-    return full.select(
+    return rows.select(
         "metric",
         F.col("_prev").cast("double").alias("previous_period"),
         F.col("_now").cast("double").alias("current_period"),
