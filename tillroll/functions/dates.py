@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 # Leading and trailing white space, Unicode white space included.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-# The accepted shapes: year-first date and time, day-first date, year-first date.
-_DATE_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# The accepted shapes, rewritten in one chain: a day-first date becomes year-first,
+# a date alone gets midnight, single digits are padded, and only the canonical
+# yyyy-MM-dd HH:mm:ss shape is then cast.
 _DAY_FIRST = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
-_YEAR_FIRST = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+_DATE_ONLY = r"^(\d{4}-\d{1,2}-\d{1,2})$"
+_SINGLE_DIGIT = r"(?<!\d)(\d)(?!\d)"
+_CANONICAL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def trim_space(c: Column) -> Column:
@@ -23,39 +26,18 @@ def trim_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def _two(c: Column) -> Column:
-    return F.lpad(c, 2, "0")
-
-
-def _canonical(y: Column, m: Column, d: Column, hh=None, mi=None, ss=None) -> Column:
-    time = (
-        F.lit("00:00:00")
-        if hh is None
-        else F.concat_ws(":", _two(hh), _two(mi), _two(ss))
-    )
-    return F.concat(y, F.lit("-"), _two(m), F.lit("-"), _two(d), F.lit(" "), time)
-
-
 def standardize_timestamp(raw: Column) -> Column:
     """Order-date text to ``timestamp_ntz``; any other text or an impossible date is NULL.
 
     Accepted after trimming: ``yyyy-M-d H:m:s`` (that time), ``d-M-yyyy`` and
-    ``yyyy-M-d`` (midnight); padding is optional.
+    ``yyyy-M-d`` (midnight); padding is optional.  Each step rewrites the output
+    of the previous one, so every regex runs once per value.
     """
     t = trim_space(raw)
-
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i)
-
-    text = (
-        F.when(
-            t.rlike(_DATE_TIME),
-            _canonical(*(part(_DATE_TIME, i) for i in range(1, 7))),
-        )
-        .when(t.rlike(_DAY_FIRST), _canonical(part(_DAY_FIRST, 3), part(_DAY_FIRST, 2), part(_DAY_FIRST, 1)))
-        .when(t.rlike(_YEAR_FIRST), _canonical(part(_YEAR_FIRST, 1), part(_YEAR_FIRST, 2), part(_YEAR_FIRST, 3)))
-    )
-    return text.try_cast("timestamp_ntz")
+    t = F.regexp_replace(t, _DAY_FIRST, "$3-$2-$1")
+    t = F.regexp_replace(t, _DATE_ONLY, "$1 0:0:0")
+    t = F.regexp_replace(t, _SINGLE_DIGIT, "0$1")
+    return F.when(t.rlike(_CANONICAL), t.try_cast("timestamp_ntz"))
 
 
 def timestamp_text(ts: Column) -> Column:

@@ -452,14 +452,20 @@ def period_comparison(spark: SparkSession, data_dir: str, kind: str = "monthly",
     in_range = (ts >= lo) & (ts < hi)
     now = ts >= mid
 
-    def both(agg, col):
-        return [agg(F.when(~now, col)).alias("_p"), agg(F.when(now, col)).alias("_n")]
-
-    named = F.when(F.trim(F.col("customer_id")) != "", F.col("customer_id"))
-    orders = clean.orders.filter(in_range)
-    counts = orders.agg(
-        F.struct(*both(F.count_distinct, F.col("order_id"))).alias("orders"),
-        F.struct(*both(F.count_distinct, named)).alias("customers"),
+    # Clean orders are unique by id: orders are counted per (customer, period) first,
+    # so distinct customers need no separate distinct aggregation.
+    per_customer = clean.orders.filter(in_range).groupBy("customer_id", now.alias("_now")).agg(
+        F.count(F.lit(1)).alias("_orders")
+    )
+    named = F.trim(F.col("customer_id")) != ""
+    counts = per_customer.agg(
+        F.struct(
+            F.coalesce(F.sum(F.when(~F.col("_now"), F.col("_orders"))), F.lit(0)).alias("_p"),
+            F.coalesce(F.sum(F.when(F.col("_now"), F.col("_orders"))), F.lit(0)).alias("_n"),
+        ).alias("orders"),
+        F.struct(
+            F.count_if(~F.col("_now") & named).alias("_p"), F.count_if(F.col("_now") & named).alias("_n")
+        ).alias("customers"),
     )
     net = F.col("net")
     revenue = facts(clean).filter(in_range).select(
