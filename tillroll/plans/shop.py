@@ -209,40 +209,32 @@ def shop_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = out_dir or new_output_dir(spark, "shop-clean")
     raw = read_shop(spark, data_dir)
+    counts = []
 
-    def publish(annotated: DataFrame, name: str, cols) -> DataFrame:
+    def publish(annotated: DataFrame, name: str, cols, source: DataFrame) -> DataFrame:
         annotated = annotated.persist()
-        sink_parquet(_kept(annotated).select(*cols), f"{out}/{name}")
-        bad = annotated.filter(F.size("_broken") > 0).select(
-            F.lit(name).alias("table_name"),
-            F.to_json(F.struct(*[F.col(c) for c in annotated.columns if c != "_broken"])).alias("row"),
-            F.col("_broken").alias("rules"),
-        )
-        sink_parquet(bad, f"{out}/quarantine/table_name={name}")
-        annotated.unpersist()
+        try:
+            sink_parquet(_kept(annotated).select(*cols), f"{out}/{name}")
+            bad = annotated.filter(F.size("_broken") > 0).select(
+                F.lit(name).alias("table_name"),
+                F.to_json(F.struct(*[F.col(c) for c in annotated.columns if c != "_broken"])).alias("row"),
+                F.col("_broken").alias("rules"),
+            )
+            sink_parquet(bad, f"{out}/quarantine/table_name={name}")
+            tally = annotated.agg(
+                F.count_if(F.size("_broken") == 0).alias("kept"), F.count_if(F.size("_broken") > 0).alias("bad")
+            ).first()
+        finally:
+            annotated.unpersist()
+        raw_rows = source.count()
+        counts.append((name, raw_rows, raw_rows - tally.kept - tally.bad, tally.kept, tally.bad))
         return spark.read.parquet(f"{out}/{name}")
 
-    customers = publish(annotate_customers(raw.customers), "customers", CUSTOMER_COLUMNS)
-    products = publish(annotate_products(raw.products), "products", PRODUCT_COLUMNS)
-    orders = publish(annotate_orders(raw.orders, customers, as_of), "orders", ORDER_COLUMNS)
-    publish(annotate_lines(raw.lines, orders, products), "lines", LINE_COLUMNS)
+    customers = publish(annotate_customers(raw.customers), "customers", CUSTOMER_COLUMNS, raw.customers)
+    products = publish(annotate_products(raw.products), "products", PRODUCT_COLUMNS, raw.products)
+    orders = publish(annotate_orders(raw.orders, customers, as_of), "orders", ORDER_COLUMNS, raw.orders)
+    publish(annotate_lines(raw.lines, orders, products), "lines", LINE_COLUMNS, raw.lines)
     sink_parquet(invalid_emails(spark, data_dir), f"{out}/invalid_emails")
-
-    quarantine = spark.read.parquet(f"{out}/quarantine")
-    counts = []
-    for name, table in (("customers", raw.customers), ("products", raw.products), ("orders", raw.orders), ("lines", raw.lines)):
-        kept = spark.read.parquet(f"{out}/{name}").select(F.count(F.lit(1))).scalar()
-        bad = quarantine.filter(F.col("table_name") == name).select(F.count(F.lit(1))).scalar()
-        counts.append(
-            table.agg(F.count(F.lit(1)).alias("raw_rows")).select(
-                F.lit(name).alias("table_name"),
-                "raw_rows",
-                (F.col("raw_rows") - kept - bad).alias("repeated_rows"),
-                kept.alias("kept_rows"),
-                bad.alias("quarantined_rows"),
-            )
-        )
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return spark.createDataFrame(
+        counts, "table_name string, raw_rows bigint, repeated_rows bigint, kept_rows bigint, quarantined_rows bigint"
+    )
