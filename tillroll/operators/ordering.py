@@ -32,7 +32,7 @@ from tillroll.session import checkpoint_root
 
 SEQ = "_seq"
 # Largest input ordered in a single task; set to 0 to always use the distributed path.
-SINGLE_TASK_ROWS = 200_000
+SINGLE_TASK_ROWS = 500_000
 _MONO = "_mono"
 _PART = "_part"
 _LOCAL_BITS = 33
@@ -80,6 +80,16 @@ def _small(source: DataFrame) -> bool:
     return limit > 0 and source.limit(limit + 1).count() <= limit
 
 
+def _small_source(df: DataFrame) -> DataFrame | None:
+    """The cached input when it is proven small, else None (and nothing stays cached)."""
+    checkpoint_root(df.sparkSession)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _small(source):
+        return source
+    source.unpersist()
+    return None
+
+
 def _pinned(source: DataFrame, result: DataFrame) -> DataFrame:
     """Materialise ``result`` in the checkpoint folder and release the cached input."""
     try:
@@ -149,6 +159,10 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence, name
 
     ``group + order`` must be a strict total order.
     """
+    source = _small_source(df)
+    if source is not None:
+        w = Window.partitionBy(*group).orderBy(*_as_cols(order))
+        return _pinned(source, source.withColumn(name, F.row_number().over(w)))
     seq = with_sequence(df, [F.col(g).asc_nulls_first() for g in group] + list(order))
     starts = seq.groupBy(*group).agg(F.min(SEQ).alias("_start"))
     starts = starts.select(*[F.col(g).alias("_g_" + g) for g in group], "_start")
@@ -167,6 +181,10 @@ def lag_within(
     The previous row is found by an equi-join on the global position, a unique
     key, so no group is gathered into one task.
     """
+    source = _small_source(df)
+    if source is not None:
+        w = Window.partitionBy(*group).orderBy(*_as_cols(order))
+        return _pinned(source, source.withColumns({n: F.lag(c).over(w) for c, n in cols.items()}))
     seq = with_sequence(df, [F.col(g).asc_nulls_first() for g in group] + list(order))
     prev = seq.select(
         (F.col(SEQ) + 1).alias("_p_seq"),
@@ -191,6 +209,9 @@ def rank_by(df: DataFrame, value: Column, value_name: str, tiebreak: Sequence, n
     order strict.  rank = 1 + rows strictly ahead = 1 + first position of the
     value, found with a partial aggregation per distinct value.
     """
+    source = _small_source(df)
+    if source is not None:
+        return _pinned(source, source.withColumn(name, F.rank().over(Window.orderBy(value))))
     seq = with_sequence(df, [value] + list(tiebreak))
     firsts = seq.groupBy(F.col(value_name).alias("_v")).agg(F.min(SEQ).alias("_first"))
     joined = seq.join(firsts, seq[value_name].eqNullSafe(firsts["_v"]))
@@ -205,6 +226,10 @@ def dense_rank_within(
     Distinct (group, value) pairs are numbered in order; a pair's dense rank is
     its position minus the position of its group's first pair.
     """
+    source = _small_source(df)
+    if source is not None:
+        w = Window.partitionBy(*group).orderBy(value)
+        return _pinned(source, source.withColumn(name, F.dense_rank().over(w)))
     pairs = df.select(*group, value_name).distinct()
     numbered = row_number_within(pairs, group, [value], "_dense")
     cond = F.lit(True)
@@ -220,12 +245,24 @@ def ntile_by(df: DataFrame, order: Sequence, tiles: int, name: str) -> DataFrame
     With n = tiles x q + r rows, the first r tiles hold q + 1 rows and the rest
     q, in order.  ``order`` must be a strict total order.
     """
-    seq = with_sequence(df, order)
-    n = seq.select(F.count(F.lit(1))).scalar()
-    q = F.floor(n / tiles)
-    r = n - q * tiles
-    edge = r * (q + 1)
-    tile = F.when(F.col(SEQ) < edge, F.floor(F.col(SEQ) / (q + 1)) + 1).otherwise(
-        r + F.floor((F.col(SEQ) - edge) / q) + 1
-    )
-    return seq.select(*[F.col(c) for c in df.columns], tile.cast("int").alias(name))
+    return ntiles_by(df, {name: order}, tiles)
+
+
+def ntiles_by(df: DataFrame, orders: dict[str, Sequence], tiles: int) -> DataFrame:
+    """Several NTILE columns, one per ``{name: order}``; each order must be strict."""
+    source = _small_source(df)
+    if source is not None:
+        cols = {name: F.ntile(tiles).over(Window.orderBy(*_as_cols(order))) for name, order in orders.items()}
+        return _pinned(source, source.withColumns(cols))
+    out = df
+    for name, order in orders.items():
+        seq = with_sequence(out, order)
+        n = seq.select(F.count(F.lit(1))).scalar()
+        q = F.floor(n / tiles)
+        r = n - q * tiles
+        edge = r * (q + 1)
+        tile = F.when(F.col(SEQ) < edge, F.floor(F.col(SEQ) / (q + 1)) + 1).otherwise(
+            r + F.floor((F.col(SEQ) - edge) / q) + 1
+        )
+        out = seq.select(*[F.col(c) for c in out.columns], tile.cast("int").alias(name))
+    return out

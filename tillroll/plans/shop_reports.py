@@ -19,7 +19,7 @@ from pyspark.sql.types import DecimalType
 from tillroll.functions.dates import month_index, month_text
 from tillroll.functions.money import percent_text, r2, ratio, signed_percent_text
 from tillroll.operators.constraints import delete_restricted, delete_with_dependents
-from tillroll.operators.ordering import SEQ, dense_rank_within, lag_within, ntile_by, with_running_sum
+from tillroll.operators.ordering import SEQ, dense_rank_within, lag_within, ntile_by, ntiles_by, with_running_sum
 from tillroll.plans.shop import AS_OF, CUSTOMER_COLUMNS, LINE_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, facts, read_clean_shop
 from tillroll.session import new_output_dir
 from tillroll.sources.files import sink_parquet
@@ -381,9 +381,15 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Data
         F.count_distinct("order_id").cast("bigint").alias("frequency"),
         F.round(F.sum("net"), 2).alias("_money"),
     )
-    per = ntile_by(per, [F.col("recency_days").desc(), F.col("customer_id")], 4, "r_score")
-    per = ntile_by(per, [F.col("frequency").asc(), F.col("customer_id")], 4, "f_score")
-    per = ntile_by(per, [F.col("_money").asc(), F.col("customer_id")], 4, "m_score")
+    per = ntiles_by(
+        per,
+        {
+            "r_score": [F.col("recency_days").desc(), F.col("customer_id")],
+            "f_score": [F.col("frequency").asc(), F.col("customer_id")],
+            "m_score": [F.col("_money").asc(), F.col("customer_id")],
+        },
+        4,
+    )
     loyal = F.col("f_score") >= 3
     recent = F.col("r_score") >= 3
     segment = (
