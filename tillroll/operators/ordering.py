@@ -56,15 +56,14 @@ def _partition_offsets(tagged: DataFrame, value: str | None = None) -> DataFrame
     return sizes.select(*cols)
 
 
-def _tagged(df: DataFrame, order: Sequence) -> DataFrame:
+def _tagged(source: DataFrame, order: Sequence) -> DataFrame:
     """Range-partitioned, locally sorted and numbered rows, written to the checkpoint folder.
 
-    The input is cached for the range sampling and the shuffle, and the numbered
-    rows for the count and the checkpoint write, so the upstream plan runs once.
+    ``source`` is cached by the caller (the range sampling and the shuffle both
+    read it); the numbered rows are cached for the count and the checkpoint
+    write, so the upstream plan runs once.  Both caches are released here.
     """
-    checkpoint_root(df.sparkSession)
     keys = _as_cols(order)
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = source.repartitionByRange(*keys).sortWithinPartitions(*keys)
     numbered = ranged.withColumn(_MONO, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -75,19 +74,19 @@ def _tagged(df: DataFrame, order: Sequence) -> DataFrame:
 
 
 def _small(source: DataFrame) -> bool:
-    """True when ``source`` has at most SINGLE_TASK_ROWS rows (the count stops early)."""
+    """True when ``source`` has at most SINGLE_TASK_ROWS rows (each partition stops early)."""
     limit = SINGLE_TASK_ROWS
     return limit > 0 and source.limit(limit + 1).count() <= limit
 
 
-def _small_source(df: DataFrame) -> DataFrame | None:
-    """The cached input when it is proven small, else None (and nothing stays cached)."""
+def _cached(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The input, cached for the work that follows, and whether it is proven small.
+
+    The size check computes the cached input, which either path then reuses.
+    """
     checkpoint_root(df.sparkSession)
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if _small(source):
-        return source
-    source.unpersist()
-    return None
+    return source, _small(source)
 
 
 def _pinned(source: DataFrame, result: DataFrame) -> DataFrame:
@@ -103,13 +102,11 @@ def with_sequence(df: DataFrame, order: Sequence) -> DataFrame:
 
     ``order`` must be a strict total order: end it with a unique key.
     """
-    checkpoint_root(df.sparkSession)
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if _small(source):
+    source, small = _cached(df)
+    if small:
         position = F.row_number().over(Window.orderBy(*_as_cols(order))) - 1
         return _pinned(source, source.withColumn(SEQ, position))
-    source.unpersist()
-    tagged = _tagged(df, order)
+    tagged = _tagged(source, order)
     offsets = _partition_offsets(tagged)
     local = F.col(_MONO).bitwiseAND((1 << _LOCAL_BITS) - 1)
     joined = tagged.join(F.broadcast(offsets), F.shiftright(F.col(_MONO), _LOCAL_BITS) == F.col(_PART))
@@ -122,14 +119,12 @@ def with_running_sum(df: DataFrame, order: Sequence, value: str, name: str) -> D
     ``order`` must be a strict total order; ``value`` should be exact (integer or
     decimal) so that the sum does not depend on the partitioning.
     """
-    checkpoint_root(df.sparkSession)
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if _small(source):
+    source, small = _cached(df)
+    if small:
         w = Window.orderBy(*_as_cols(order))
         running = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
         return _pinned(source, source.withColumns({SEQ: F.row_number().over(w) - 1, name: running}))
-    source.unpersist()
-    tagged = _tagged(df, order)
+    tagged = _tagged(source, order)
     offsets = _partition_offsets(tagged, value)
     part = F.shiftright(F.col(_MONO), _LOCAL_BITS)
     local = F.col(_MONO).bitwiseAND((1 << _LOCAL_BITS) - 1)
@@ -143,27 +138,16 @@ def with_running_sum(df: DataFrame, order: Sequence, value: str, name: str) -> D
     )
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
-def _rename(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) for c in cols], *[c for c in df.columns if c not in cols])
-
-
 def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence, name: str) -> DataFrame:
     """ROW_NUMBER() OVER (PARTITION BY group ORDER BY order), safe for hot groups.
 
     ``group + order`` must be a strict total order.
     """
-    source = _small_source(df)
-    if source is not None:
+    source, small = _cached(df)
+    if small:
         w = Window.partitionBy(*group).orderBy(*_as_cols(order))
         return _pinned(source, source.withColumn(name, F.row_number().over(w)))
-    seq = with_sequence(df, [F.col(g).asc_nulls_first() for g in group] + list(order))
+    seq = with_sequence(source, [F.col(g).asc_nulls_first() for g in group] + list(order))
     starts = seq.groupBy(*group).agg(F.min(SEQ).alias("_start"))
     starts = starts.select(*[F.col(g).alias("_g_" + g) for g in group], "_start")
     cond = F.lit(True)
@@ -181,11 +165,11 @@ def lag_within(
     The previous row is found by an equi-join on the global position, a unique
     key, so no group is gathered into one task.
     """
-    source = _small_source(df)
-    if source is not None:
+    source, small = _cached(df)
+    if small:
         w = Window.partitionBy(*group).orderBy(*_as_cols(order))
         return _pinned(source, source.withColumns({n: F.lag(c).over(w) for c, n in cols.items()}))
-    seq = with_sequence(df, [F.col(g).asc_nulls_first() for g in group] + list(order))
+    seq = with_sequence(source, [F.col(g).asc_nulls_first() for g in group] + list(order))
     prev = seq.select(
         (F.col(SEQ) + 1).alias("_p_seq"),
         *[F.col(g).alias("_p_" + g) for g in group],
@@ -209,10 +193,10 @@ def rank_by(df: DataFrame, value: Column, value_name: str, tiebreak: Sequence, n
     order strict.  rank = 1 + rows strictly ahead = 1 + first position of the
     value, found with a partial aggregation per distinct value.
     """
-    source = _small_source(df)
-    if source is not None:
+    source, small = _cached(df)
+    if small:
         return _pinned(source, source.withColumn(name, F.rank().over(Window.orderBy(value))))
-    seq = with_sequence(df, [value] + list(tiebreak))
+    seq = with_sequence(source, [value] + list(tiebreak))
     firsts = seq.groupBy(F.col(value_name).alias("_v")).agg(F.min(SEQ).alias("_first"))
     joined = seq.join(firsts, seq[value_name].eqNullSafe(firsts["_v"]))
     return joined.select(*[F.col(c) for c in df.columns], (F.col("_first") + 1).cast("int").alias(name))
@@ -226,17 +210,19 @@ def dense_rank_within(
     Distinct (group, value) pairs are numbered in order; a pair's dense rank is
     its position minus the position of its group's first pair.
     """
-    source = _small_source(df)
-    if source is not None:
+    source, small = _cached(df)
+    if small:
         w = Window.partitionBy(*group).orderBy(value)
         return _pinned(source, source.withColumn(name, F.dense_rank().over(w)))
-    pairs = df.select(*group, value_name).distinct()
+    pinned = source.checkpoint(eager=True)
+    source.unpersist()
+    pairs = pinned.select(*group, value_name).distinct()
     numbered = row_number_within(pairs, group, [value], "_dense")
     cond = F.lit(True)
-    renamed = numbered.select(*[F.col(c).alias("_d_" + c) for c in group + [value_name]], "_dense")
+    renamed = numbered.select(*[F.col(c).alias("_d_" + c) for c in list(group) + [value_name]], "_dense")
     for c in list(group) + [value_name]:
-        cond = cond & df[c].eqNullSafe(renamed["_d_" + c])
-    return df.join(renamed, cond).select(*[F.col(c) for c in df.columns], F.col("_dense").alias(name))
+        cond = cond & pinned[c].eqNullSafe(renamed["_d_" + c])
+    return pinned.join(renamed, cond).select(*[F.col(c) for c in df.columns], F.col("_dense").alias(name))
 
 
 def ntile_by(df: DataFrame, order: Sequence, tiles: int, name: str) -> DataFrame:
@@ -250,11 +236,11 @@ def ntile_by(df: DataFrame, order: Sequence, tiles: int, name: str) -> DataFrame
 
 def ntiles_by(df: DataFrame, orders: dict[str, Sequence], tiles: int) -> DataFrame:
     """Several NTILE columns, one per ``{name: order}``; each order must be strict."""
-    source = _small_source(df)
-    if source is not None:
+    source, small = _cached(df)
+    if small:
         cols = {name: F.ntile(tiles).over(Window.orderBy(*_as_cols(order))) for name, order in orders.items()}
         return _pinned(source, source.withColumns(cols))
-    out = df
+    out = source
     for name, order in orders.items():
         seq = with_sequence(out, order)
         n = seq.select(F.count(F.lit(1))).scalar()
