@@ -202,8 +202,9 @@ def shop_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Clean the raw shop, write the clean tables parents first, and report row counts.
 
     Writes ``customers``, ``products``, ``orders`` and ``lines`` (kept rows),
-    ``quarantine`` (every rejected row as JSON with its table and broken rules)
-    and ``invalid_emails`` under ``out_dir``.  Each child is validated against
+    ``quarantine`` (every rejected row as JSON with its table and broken rules),
+    ``invalid_emails`` and ``_staging`` (every distinct row with its broken rules)
+    under ``out_dir``.  Each child is validated against
     the parent table as written, which also cuts the lineage between steps.
     Returns one row per table: raw, repeated, kept and quarantined row counts.
     """
@@ -212,20 +213,20 @@ def shop_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     counts = []
 
     def publish(annotated: DataFrame, name: str, cols, source: DataFrame) -> DataFrame:
-        annotated = annotated.persist()
-        try:
-            sink_parquet(_kept(annotated).select(*cols), f"{out}/{name}")
-            bad = annotated.filter(F.size("_broken") > 0).select(
-                F.lit(name).alias("table_name"),
-                F.to_json(F.struct(*[F.col(c) for c in annotated.columns if c != "_broken"])).alias("row"),
-                F.col("_broken").alias("rules"),
-            )
-            sink_parquet(bad, f"{out}/quarantine/table_name={name}")
-            tally = annotated.agg(
-                F.count_if(F.size("_broken") == 0).alias("kept"), F.count_if(F.size("_broken") > 0).alias("bad")
-            ).first()
-        finally:
-            annotated.unpersist()
+        # Each row and its broken rules are computed once and staged; the kept
+        # table, the quarantine and the counts are then plain scans of that stage.
+        sink_parquet(annotated, f"{out}/_staging/{name}")
+        staged = spark.read.parquet(f"{out}/_staging/{name}")
+        sink_parquet(_kept(staged).select(*cols), f"{out}/{name}")
+        bad = staged.filter(F.size("_broken") > 0).select(
+            F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*[F.col(c) for c in staged.columns if c != "_broken"])).alias("row"),
+            F.col("_broken").alias("rules"),
+        )
+        sink_parquet(bad, f"{out}/quarantine/table_name={name}")
+        tally = staged.agg(
+            F.count_if(F.size("_broken") == 0).alias("kept"), F.count_if(F.size("_broken") > 0).alias("bad")
+        ).first()
         raw_rows = source.count()
         counts.append((name, raw_rows, raw_rows - tally.kept - tally.bad, tally.kept, tally.bad))
         return spark.read.parquet(f"{out}/{name}")
