@@ -33,3 +33,12 @@ def test_distributed_ordering_matches_reference_sql(spark, sf001, name, monkeypa
     job = getattr(importlib.import_module(module), func)
     cols, rows = duck_rows(sf001, reference_sql()[name])
     same_rows(job(spark, sf001), cols, rows)
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The same comparison over the small tables with NULLs, repeated rows and repeated keys."""
+    module, func = job_path(name)
+    job = getattr(importlib.import_module(module), func)
+    cols, rows = duck_rows(odd_dir, reference_sql()[name])
+    same_rows(job(spark, odd_dir), cols, rows)
