@@ -3,7 +3,6 @@
 import datetime as dt
 
 from helpers import FLAT_SCHEMA, MASTER_SCHEMA, customer, flat_row, line, order, product, shop, write_tables
-from pyspark.sql import functions as F
 
 from tillroll.operators.constraints import missing_parents
 from tillroll.operators.upsert import apply_batches, batch_audit, merge_upsert

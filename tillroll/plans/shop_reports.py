@@ -24,7 +24,6 @@ from tillroll.plans.shop import AS_OF, CUSTOMER_COLUMNS, LINE_COLUMNS, ORDER_COL
 from tillroll.session import new_output_dir
 from tillroll.sources.files import sink_parquet
 
-CENTS = DecimalType(38, 2)
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
