@@ -306,6 +306,23 @@ def co_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per basket size (distinct products in an order), with their lines and the
+    product pairs they contribute to the co-purchase count, which sizes that job."""
+    per_order = _facts(spark, data_dir).groupBy("order_id").agg(
+        F.count_distinct("product_id").alias("basket_size"), F.count(F.lit(1)).alias("_lines")
+    )
+    return (
+        per_order.groupBy(F.col("basket_size").cast("int").alias("basket_size"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("_lines").cast("bigint").alias("lines"),
+            F.sum(F.col("basket_size") * (F.col("basket_size") - 1) / 2).cast("bigint").alias("product_pairs"),
+        )
+        .orderBy("basket_size")
+    )
+
+
 def _retention(members: DataFrame, activity: DataFrame, horizon: int) -> DataFrame:
     """Cohort sizes and distinct active members at month offsets 0..horizon.
 
