@@ -82,21 +82,28 @@ def run_change_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     path_glob: str | None = None,
-) -> None:
-    """Process every change file available under ``source`` and stop (available-now trigger)."""
+    every: str | None = None,
+):
+    """Merge change files arriving under ``source`` into the table at ``table_dir``.
+
+    By default every file available now is processed and the call returns; with
+    ``every`` (such as ``"1 minute"``) the stream keeps running on that interval
+    and the started query is returned.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     stream = reader.parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: merge_micro_batch(spark, table_dir, df, epoch))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    writer = stream.writeStream.foreachBatch(lambda df, epoch: merge_micro_batch(spark, table_dir, df, epoch)).option(
+        "checkpointLocation", checkpoint
     )
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def changes_stream_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
