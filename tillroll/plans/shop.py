@@ -9,6 +9,7 @@ already carry everything a fact row needs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -210,32 +211,40 @@ def shop_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = out_dir or new_output_dir(spark, "shop-clean")
     raw = read_shop(spark, data_dir)
-    counts = []
+    counts = {}
 
     def publish(annotated: DataFrame, name: str, cols, source: DataFrame) -> DataFrame:
         # Each row and its broken rules are computed once and staged; the kept
-        # table, the quarantine and the counts are then plain scans of that stage.
+        # table, the quarantine and the counts are then independent scans of that
+        # stage, run as concurrent jobs.
         sink_parquet(annotated, f"{out}/_staging/{name}")
         staged = spark.read.parquet(f"{out}/_staging/{name}")
-        sink_parquet(_kept(staged).select(*cols), f"{out}/{name}")
         bad = staged.filter(F.size("_broken") > 0).select(
             F.lit(name).alias("table_name"),
             F.to_json(F.struct(*[F.col(c) for c in staged.columns if c != "_broken"])).alias("row"),
             F.col("_broken").alias("rules"),
         )
-        sink_parquet(bad, f"{out}/quarantine/table_name={name}")
-        tally = staged.agg(
-            F.count_if(F.size("_broken") == 0).alias("kept"), F.count_if(F.size("_broken") > 0).alias("bad")
-        ).first()
-        raw_rows = source.count()
-        counts.append((name, raw_rows, raw_rows - tally.kept - tally.bad, tally.kept, tally.bad))
+        tally = staged.agg(F.count_if(F.size("_broken") == 0).alias("kept"), F.count_if(F.size("_broken") > 0).alias("bad"))
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            jobs = [
+                pool.submit(sink_parquet, _kept(staged).select(*cols), f"{out}/{name}"),
+                pool.submit(sink_parquet, bad, f"{out}/quarantine/table_name={name}"),
+                pool.submit(tally.first),
+                pool.submit(source.count),
+            ]
+            _, _, kept_bad, raw_rows = (j.result() for j in jobs)
+        counts[name] = (name, raw_rows, raw_rows - kept_bad.kept - kept_bad.bad, kept_bad.kept, kept_bad.bad)
         return spark.read.parquet(f"{out}/{name}")
 
-    customers = publish(annotate_customers(raw.customers), "customers", CUSTOMER_COLUMNS, raw.customers)
-    products = publish(annotate_products(raw.products), "products", PRODUCT_COLUMNS, raw.products)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        customers_job = pool.submit(publish, annotate_customers(raw.customers), "customers", CUSTOMER_COLUMNS, raw.customers)
+        products_job = pool.submit(publish, annotate_products(raw.products), "products", PRODUCT_COLUMNS, raw.products)
+        emails_job = pool.submit(sink_parquet, invalid_emails(spark, data_dir), f"{out}/invalid_emails")
+        customers, products = customers_job.result(), products_job.result()
+        emails_job.result()
     orders = publish(annotate_orders(raw.orders, customers, as_of), "orders", ORDER_COLUMNS, raw.orders)
     publish(annotate_lines(raw.lines, orders, products), "lines", LINE_COLUMNS, raw.lines)
-    sink_parquet(invalid_emails(spark, data_dir), f"{out}/invalid_emails")
     return spark.createDataFrame(
-        counts, "table_name string, raw_rows bigint, repeated_rows bigint, kept_rows bigint, quarantined_rows bigint"
+        [counts[t] for t in ("customers", "products", "orders", "lines")],
+        "table_name string, raw_rows bigint, repeated_rows bigint, kept_rows bigint, quarantined_rows bigint",
     )
