@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import parse_price_text
@@ -14,7 +14,7 @@ from tillroll.sources.tables import read_table
 MISSING_TEXT = "Not Available"
 
 
-def purchase_quantity(product_id) -> "F.Column":
+def purchase_quantity(product_id: Column) -> Column:
     """A purchase quantity from 1 to 5, derived from the listing key so every run agrees."""
     return (F.pmod(product_id, F.lit(5)) + 1).cast("int")
 

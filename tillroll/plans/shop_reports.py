@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -25,7 +25,6 @@ from tillroll.session import new_output_dir
 from tillroll.sources.files import sink_parquet
 
 
-
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts(read_clean_shop(spark, data_dir))
 
@@ -564,7 +563,7 @@ def order_delete_cascade(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def new_customer_key(old) -> "F.Column":
+def new_customer_key(old: Column) -> Column:
     """The new key format: ``CUST`` followed by digits becomes ``C`` and the same digits."""
     return F.regexp_replace(old, r"^CUST(\d+)$", "C$1")
 
