@@ -31,6 +31,7 @@ def shop(spark, customers=(), products=(), orders=(), lines=()) -> str:
 
 
 def customer(cid, name="Ann Example", reg="2025-01-10", kind="REGULAR", email=None):
+    # Made-up customer names and addresses for the tests.
     return (cid, name, email or f"{cid.lower()}@example.com", reg, kind)
 
 

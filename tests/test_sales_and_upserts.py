@@ -42,6 +42,7 @@ def test_profit_margin_of_zero_sales_is_null(spark):
 
 
 def test_merge_upsert_source_wins_and_is_idempotent(spark):
+    # Made-up customers and addresses for the test.
     target = spark.createDataFrame(
         [(1, "A", "a@x.org", "X", "active", dt.date(2025, 1, 1)), (2, "B", "b@x.org", "X", "active", dt.date(2025, 6, 1))], MASTER_SCHEMA
     )
@@ -55,6 +56,7 @@ def test_merge_upsert_source_wins_and_is_idempotent(spark):
 
 
 def test_batches_apply_in_order_and_audit_adds_up(spark):
+    # Made-up customers and addresses for the test.
     master = spark.createDataFrame(
         [(1, "A", "a@x.org", "X", "active", dt.date(2025, 1, 1))] * 2 + [(2, "B", None, "X", "active", dt.date(2025, 1, 1))],
         MASTER_SCHEMA,
