@@ -463,8 +463,8 @@ def period_bounds(kind: str, start: str) -> tuple[date, date, date]:
 def period_comparison(spark: SparkSession, data_dir: str, kind: str = "monthly", start: str = "2025-03-01") -> DataFrame:
     """Orders, net revenue and customers of a period against the equal-length period before it.
 
-    Orders count whether or not they have lines.  One conditional aggregation
-    over the orders of both periods and one over their lines give the six figures.
+    Orders count whether or not they have lines.  The orders of both periods,
+    each with the net of its lines, are aggregated once into the six figures.
     """
     prev_start, cur_start, cur_end = period_bounds(kind, start)
     clean = read_clean_shop(spark, data_dir)
@@ -473,28 +473,26 @@ def period_comparison(spark: SparkSession, data_dir: str, kind: str = "monthly",
     in_range = (ts >= lo) & (ts < hi)
     now = ts >= mid
 
-    # Clean orders are unique by id: orders are counted per (customer, period) first,
-    # so distinct customers need no separate distinct aggregation.
-    per_customer = clean.orders.filter(in_range).groupBy("customer_id", now.alias("_now")).agg(
-        F.count(F.lit(1)).alias("_orders")
+    # Clean orders are unique by id.  Each order in the two periods takes the net of
+    # its lines (none: no revenue), then orders and revenue are summed per
+    # (customer, period) and once more overall, so no figure needs a distinct count.
+    orders = clean.orders.filter(in_range).select("order_id", "customer_id", now.alias("_now"))
+    per_order_net = facts(clean).filter(in_range).groupBy(F.col("order_id").alias("_oid")).agg(F.sum("net").alias("_net"))
+    per_order = orders.join(per_order_net, F.col("order_id") == F.col("_oid"), "left")
+    per_customer = per_order.groupBy("customer_id", "_now").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("_net").alias("_net")
     )
     named = F.trim(F.col("customer_id")) != ""
+    before, during = ~F.col("_now"), F.col("_now")
+
+    def pair(agg):
+        return F.struct(agg(before).alias("_p"), agg(during).alias("_n"))
+
     counts = per_customer.agg(
-        F.struct(
-            F.coalesce(F.sum(F.when(~F.col("_now"), F.col("_orders"))), F.lit(0)).alias("_p"),
-            F.coalesce(F.sum(F.when(F.col("_now"), F.col("_orders"))), F.lit(0)).alias("_n"),
-        ).alias("orders"),
-        F.struct(
-            F.count_if(~F.col("_now") & named).alias("_p"), F.count_if(F.col("_now") & named).alias("_n")
-        ).alias("customers"),
-    )
-    net = F.col("net")
-    revenue = facts(clean).filter(in_range).select(
-        F.struct(
-            F.coalesce(F.round(F.sum(F.when(~now, net)), 2), F.lit(0)).alias("_p"),
-            F.coalesce(F.round(F.sum(F.when(now, net)), 2), F.lit(0)).alias("_n"),
-        )
-    ).scalar()
+        pair(lambda when: F.coalesce(F.sum(F.when(when, F.col("_orders"))), F.lit(0))).alias("orders"),
+        pair(lambda when: F.count_if(when & named)).alias("customers"),
+        pair(lambda when: F.coalesce(F.round(F.sum(F.when(when, F.col("_net"))), 2), F.lit(0))).alias("revenue"),
+    )
     money = DecimalType(38, 2)
 
     def metric(pos: int, name: str, prev, cur):
@@ -506,7 +504,7 @@ def period_comparison(spark: SparkSession, data_dir: str, kind: str = "monthly",
         F.explode(
             F.array(
                 metric(0, "Total Orders", F.col("orders._p"), F.col("orders._n")),
-                metric(1, "Total Revenue", revenue.getField("_p"), revenue.getField("_n")),
+                metric(1, "Total Revenue", F.col("revenue._p"), F.col("revenue._n")),
                 metric(2, "Unique Customers", F.col("customers._p"), F.col("customers._n")),
             )
         ).alias("_m")
