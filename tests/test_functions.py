@@ -64,3 +64,17 @@ def test_net_is_exact(spark):
     df = spark.createDataFrame([(3, 0.1, 10.0), (-1, 50.0, 0.0), (2, 100.0, 110.0)], "q int, p double, d double")
     got = [float(r.n) for r in df.select(net_value(F.col("q"), F.col("p"), F.col("d")).alias("n")).collect()]
     assert got == [0.27, -50.0, -20.0]
+
+
+def test_wall_clock_seconds_ignore_daylight_saving(spark):
+    from tillroll.functions.dates import wall_seconds_between
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-05-28 12:28:27", "2026-03-08 02:56:50")], "a string, b string").select(
+            F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+        )
+        # 284 calendar days minus 9:31:37 on the clock; the spring-forward hour does not count.
+        assert df.select(wall_seconds_between(F.col("a"), F.col("b"))).first()[0] == 284 * 86400 - 34297
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -69,3 +69,15 @@ def month_index(d: Column) -> Column:
 def month_text(d: Column) -> Column:
     """``yyyy-MM`` of a date or timestamp."""
     return F.concat(F.lpad(F.year(d).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(d).cast("string"), 2, "0"))
+
+
+def wall_seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` on the wall clock, for ``timestamp_ntz`` values.
+
+    Built from calendar days and time of day, so no session time zone (and no
+    daylight-saving jump) enters the difference.
+    """
+    def clock(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    return F.datediff(F.to_date(end), F.to_date(start)).cast("bigint") * 86400 + (clock(end) - clock(start))

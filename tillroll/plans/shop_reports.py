@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillroll.functions.dates import month_index, month_text
+from tillroll.functions.dates import month_index, month_text, wall_seconds_between
 from tillroll.functions.money import percent_text, r2, ratio, signed_percent_text
 from tillroll.operators.constraints import delete_restricted, delete_with_dependents
 from tillroll.operators.ordering import SEQ, dense_rank_within, lag_within, ntile_by, ntiles_by, with_running_sum
@@ -169,7 +169,7 @@ def lag_analysis(spark: SparkSession, data_dir: str, risk_days: float = 30) -> D
     """
     orders = read_clean_shop(spark, data_dir).orders.select("customer_id", "order_id", "order_ts")
     lagged = lag_within(orders, ["customer_id"], [F.col("order_ts"), F.col("order_id")], {"order_ts": "previous_order_date"})
-    secs = F.timestamp_diff("SECOND", F.col("previous_order_date"), F.col("order_ts"))
+    secs = wall_seconds_between(F.col("previous_order_date"), F.col("order_ts"))
     gaps = lagged.withColumn("_gap", F.round(ratio(secs, F.lit(86400)), 2))
     means = gaps.groupBy(F.col("customer_id").alias("_cid")).agg(
         F.sum("_gap").alias("_gap_sum"), F.count("_gap").alias("_gaps")
@@ -383,7 +383,7 @@ def frequency_segments(spark: SparkSession, data_dir: str, as_of: str = AS_OF, c
         F.count_distinct("order_id").cast("bigint").alias("orders"), F.max("order_ts").alias("last_order")
     )
     seg = F.when(F.col("orders") == 1, "One-time").when(F.col("orders") <= 9, "Repeat").otherwise("Frequent")
-    churned = F.timestamp_diff("SECOND", F.col("last_order"), cut) > churn_days * 86400
+    churned = wall_seconds_between(F.col("last_order"), cut) > churn_days * 86400
     return per.select("customer_id", "orders", seg.alias("frequency_segment"), "last_order", churned.alias("churned"))
 
 
