@@ -42,3 +42,21 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job = getattr(importlib.import_module(module), func)
     cols, rows = duck_rows(odd_dir, reference_sql()[name])
     same_rows(job(spark, odd_dir), cols, rows)
+
+
+DATE_JOBS = [
+    "standardize_order_dates", "lag_analysis", "frequency_segments", "monthly_orders", "running_totals",
+    "moving_average_revenue", "rfm_segments", "cohort_retention", "period_comparison", "profitable_sales_export",
+]
+
+
+@pytest.mark.parametrize("name", DATE_JOBS)
+def test_date_jobs_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        module, func = job_path(name)
+        job = getattr(importlib.import_module(module), func)
+        cols, rows = duck_rows(sf001, reference_sql()[name])
+        same_rows(job(spark, sf001), cols, rows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
