@@ -113,3 +113,13 @@ def test_file_check_reports_empty_files(spark, sf0001):
     }
     assert got["shop_products.parquet"].matched and got["shop_products.parquet"].copied_rows == got["shop_products.parquet"].source_rows
     assert got["empty_products.parquet"].is_empty and not got["empty_products.parquet"].matched
+
+
+def test_clean_load_rerun_writes_the_same_tables(spark, sf0001):
+    first, second = tempfile.mkdtemp(prefix="tillroll-load-a-"), tempfile.mkdtemp(prefix="tillroll-load-b-")
+    a = sorted(tuple(r) for r in shop.shop_clean_load(spark, sf0001, out_dir=first).collect())
+    b = sorted(tuple(r) for r in shop.shop_clean_load(spark, sf0001, out_dir=second).collect())
+    assert a == b
+    for name in ("customers", "products", "orders", "lines", "quarantine", "invalid_emails"):
+        x, y = spark.read.parquet(f"{first}/{name}"), spark.read.parquet(f"{second}/{name}")
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
