@@ -123,3 +123,10 @@ def test_clean_load_rerun_writes_the_same_tables(spark, sf0001):
     for name in ("customers", "products", "orders", "lines", "quarantine", "invalid_emails"):
         x, y = spark.read.parquet(f"{first}/{name}"), spark.read.parquet(f"{second}/{name}")
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+def test_merge_audit_appends_to_its_table(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="tillroll-audit-")
+    first = customers.merge_audit(spark, sf0001, out_dir=out).count()
+    customers.merge_audit(spark, sf0001, out_dir=out)
+    assert spark.read.parquet(f"{out}/merge_audit").count() == 2 * first
