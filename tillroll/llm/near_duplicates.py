@@ -157,6 +157,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     )
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without those that are near-duplicates of one with a smaller doc_id."""
+    gone = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the corpus by 80 % of shared two-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=2)

@@ -95,6 +95,21 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_statistics, schema)
 
 
+def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass, with all their columns; the texts are read once and not shuffled."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("document").field("text")
+            rows = np.array([_counts(t) for t in texts(column)], np.int64).reshape(-1, len(COUNTS))
+            yield pa.RecordBatch.from_arrays([batch.column("document"), *(pa.array(c) for c in rows.T)], names=["document", *COUNTS])
+
+    rules = fit_rules(docs, labels)
+    whole = docs.select(F.struct(*docs.columns).alias("document"))
+    schema = f"document {whole.schema[0].dataType.simpleString()}, " + ", ".join(f"{c} long" for c in COUNTS)
+    return whole.mapInArrow(measure, schema).where(~base_failed() & rejected_by(rules).isNull()).select("document.*")
+
+
 def base_failed() -> Column:
     """True for texts with too few words or mostly repeated ones, whatever the labels say."""
     few = F.col("n_words") < MIN_WORDS
