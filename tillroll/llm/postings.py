@@ -34,19 +34,22 @@ def _unplanes(raw: bytes, width: int) -> np.ndarray:
 def packed(kind: int, bucket: np.ndarray, owner: np.ndarray, number: np.ndarray, key: np.ndarray, width: int = 8) -> pa.RecordBatch:
     """One row per bucket from one entry per key; entries of an owner should follow one another.
 
-    ``number`` (below 2**32) tells an owner's entries apart; ``key`` keeps its lowest ``width`` bytes.
+    ``number`` goes with each entry: a place below 2**32, or any 64 bits as unsigned
+    integers; ``key`` keeps its lowest ``width`` bytes.
     """
     order = np.argsort(bucket.astype(np.uint32), kind="stable")
-    bucket, owner, number, key = bucket[order], owner[order], number[order].astype(np.int64), key[order]
+    bucket, owner, number, key = bucket[order], owner[order], number[order], key[order]
+    places = number.dtype != np.uint64  # these ascend, so their steps compress well
     edges = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)])) if len(bucket) else np.zeros(1, int)
     rows = []
     for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
         mine = owner[start:end]
         runs = np.concatenate(([0], np.flatnonzero(np.diff(mine)) + 1))
-        steps = np.diff(number[start:end], prepend=0) & 0xFFFFFFFF
+        numbers = number[start:end]
+        steps = _planes(np.diff(numbers.astype(np.int64), prepend=0) & 0xFFFFFFFF, 4) if places else _planes(numbers, 8)
         rows.append((
             int(bucket[start]), kind, mine[runs].astype("<i8").tobytes(),
-            _planes(np.diff(np.append(runs, len(mine))), 4), _planes(steps, 4), _planes(key[start:end], width),
+            _planes(np.diff(np.append(runs, len(mine))), 4), steps, _planes(key[start:end], width),
         ))
     kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
     columns = list(zip(*rows)) or [()] * 6
@@ -55,14 +58,18 @@ def packed(kind: int, bucket: np.ndarray, owner: np.ndarray, number: np.ndarray,
     )
 
 
-def unpacked(batches: list[pa.RecordBatch], kind: int, width: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owners, numbers and keys of all entries of one kind."""
-    owners, numbers, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def unpacked(batches: list[pa.RecordBatch], kind: int, width: int = 8, places: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owners, numbers and keys of all entries of one kind; ``places`` tells how the numbers were sent."""
+    owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    numbers = [np.zeros(0, np.int64 if places else np.uint64)]
     for batch in batches:
         for row in batch.select(["kind", "owners", "runs", "numbers", "keys"]).to_pylist():
             if row["kind"] == kind:
                 owners.append(np.repeat(np.frombuffer(row["owners"], "<i8"), _unplanes(row["runs"], 4).astype(np.int64)))
-                numbers.append((np.cumsum(_unplanes(row["numbers"], 4)) & np.uint64(0xFFFFFFFF)).astype(np.int64))
+                numbers.append(
+                    (np.cumsum(_unplanes(row["numbers"], 4)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                    if places else _unplanes(row["numbers"], 8)
+                )
                 keys.append(_unplanes(row["keys"], width))
     return np.concatenate(owners), np.concatenate(numbers), np.concatenate(keys)
 

@@ -75,10 +75,10 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sketches(lines: _Lines, chosen: np.ndarray) -> np.ndarray:
-    """32 parity bits per line: is the number of characters that hash to the bit odd?"""
-    bits = np.uint64(1) << (mix(lines.codes.astype(np.uint64)) >> np.uint64(59))
+    """64 parity bits per line: is the number of characters that hash to the bit odd?"""
+    bits = np.uint64(1) << (mix(lines.codes.astype(np.uint64)) >> np.uint64(58))
     upto = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)))
-    return (upto[lines.ends[chosen]] ^ upto[lines.starts[chosen]]).astype(np.int64)
+    return upto[lines.ends[chosen]] ^ upto[lines.starts[chosen]]
 
 
 def segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +120,7 @@ def _candidates(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
             yield packed(0, ((key >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64), np.concatenate(owners), np.concatenate(numbers), key, 5)
 
     def receive(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner, sketch, code = unpacked(batches, 0, 5)
+        owner, sketch, code = unpacked(batches, 0, 5, places=False)
         key = code & ~is_index
         order = np.lexsort((owner, key))
         once = np.ones(len(order), bool)  # a line that many slices hold counts once per key
@@ -128,6 +128,7 @@ def _candidates(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
         order = order[once]
         _, starts, lengths = groups(key[order])
         indexed = code & is_index > 0
+        pairs = [np.zeros((2, 0), np.int64)]
         for start, n in zip(starts[lengths > 1].tolist(), lengths[lengths > 1].tolist()):
             mine = order[start : start + n]
             rows = mine[indexed[mine]]
@@ -137,8 +138,9 @@ def _candidates(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
                 i, j = np.nonzero(near)
                 a, b = owner[block[i]], owner[mine[j]]
                 if (a != b).any():
-                    low, high = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
-                    yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
+                    pairs.append(np.stack((np.minimum(a, b), np.maximum(a, b)))[:, a != b])
+        low, high = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
 
     return exchange(docs, send, receive, "a long, b long").distinct()
 

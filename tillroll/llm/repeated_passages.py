@@ -61,7 +61,7 @@ def _first_and_last(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _with_hits(docs: DataFrame, block: int) -> DataFrame:
-    """Ids (some repeated) of documents that share a block of words with another document."""
+    """Arrays of the ids (some repeated) of documents that share a block of words with another document."""
 
     def send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
@@ -87,9 +87,10 @@ def _with_hits(docs: DataFrame, block: int) -> DataFrame:
         if len(codes):
             hit &= np.repeat(np.maximum.reduceat(codes[order] & _ANCHOR, starts) > 0, lengths)
         settled, _, _ = unpacked(batches, 1, 1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate((owner[order[hit]], settled))))], names=["doc_id"])
+        found = np.unique(np.concatenate((owner[order[hit]], settled)))
+        yield pa.RecordBatch.from_arrays([pa.array([found], pa.list_(pa.int64()))], names=["doc_ids"])
 
-    return exchange(docs, send, receive, "doc_id long")
+    return exchange(docs, send, receive, "doc_ids array<long>")
 
 
 def _only(docs: DataFrame, sieve: Sieve, passing: bool) -> DataFrame:

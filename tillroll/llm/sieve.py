@@ -10,6 +10,7 @@ it up, it lets everything through: more rows reach the join, none is lost.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +37,15 @@ class Sieve:
 
 
 def make_sieve(keys: DataFrame, bits: int = BITS) -> Sieve:
-    """A sieve of the keys, non-null longs, in the only column of ``keys``."""
-    name = keys.columns[0]
+    """A sieve of the keys in the only column of ``keys``: non-null longs, or arrays of them."""
 
     def place(batches):
-        import pyarrow as pa
-
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slots(batch.column(0).to_numpy(), bits)))], names=["slot"])
+            held = batch.column(0)
+            held = held.flatten() if pa.types.is_list(held.type) else held
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slots(held.to_numpy(), bits)))], names=["slot"])
 
-    slots = keys.select(F.col(name).cast("long")).mapInArrow(place, "slot long")
+    slots = keys.mapInArrow(place, "slot long")
     maps = slots.groupBy(F.floor(F.col("slot") / _PER_ROW).alias("row")).agg(
         F.bitmap_construct_agg(F.col("slot") % _PER_ROW).alias("map")
     )
