@@ -39,7 +39,7 @@ OPEN_WINDOWS = 16
 SEPARATOR = 0
 END_OF_TEXT = "<|endoftext|>"
 MERGED_TASKS = 64
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, is_open boolean"
 )

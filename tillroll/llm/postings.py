@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SCHEMA = "bucket int, kind int, owners binary, runs binary, numbers binary, keys binary"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:

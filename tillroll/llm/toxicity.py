@@ -34,11 +34,11 @@ from tillroll.sources.tables import read_table
 
 GRAM = 5
 BITS = 20
-MAX_EXAMPLES = 6000
-MAX_TERMS = 2000
-MIN_ASSOCIATION = 12.0
+MAX_EXAMPLES = 4000
+MAX_TERMS = 1000
+MIN_ASSOCIATION = 25.0
 NEIGHBOURS = 15
-BLOCK = 256
+BLOCK = 1024
 THRESHOLD = 0.7
 # Lower case, with ASCII digits, marks and white space all read as one kind of gap.
 _FOLDED = LOWER.copy()
