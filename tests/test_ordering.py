@@ -2,11 +2,9 @@
 
 import random
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators import ordering
 from tillroll.operators.ordering import (
     dense_rank_within,
     lag_within,
@@ -18,12 +16,6 @@ from tillroll.operators.ordering import (
 )
 
 
-@pytest.fixture(autouse=True, params=["distributed", "single_task"])
-def path(request, monkeypatch):
-    """Run every ordering test on both the range-partitioned and the small-input path."""
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0 if request.param == "distributed" else 10_000)
-
-
 def _frame(spark, n=500, seed=7):
     rng = random.Random(seed)
     rows = []

@@ -12,15 +12,7 @@ from tillroll.plans.reference_sql import job_path, reference_sql
 BAD = re.compile(r"(CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|MapInPandas)")
 # Single-partition windows allowed only over tables bounded by configuration:
 # one row per range partition, one row per change batch, or at most k ranked totals.
-BOUNDED_WINDOWS = re.compile(r"Window \[sum\((_n|inserted|_c)#")
-
-
-@pytest.fixture(autouse=True)
-def distributed_orderings(monkeypatch):
-    """Inspect the plans that large inputs get."""
-    from tillroll.operators import ordering
-
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+BOUNDED_WINDOWS = re.compile(r"Window \[(sum\((_n|inserted|_c)#|lag\(_last#|lag\(_from#|last\(_fresh#)")
 
 
 def _plan(df) -> list[str]:

@@ -18,23 +18,6 @@ def test_job_matches_reference_sql(spark, sf001, name):
     same_rows(job(spark, sf001), cols, rows)
 
 
-ORDERING_JOBS = [
-    "ltv_segmentation", "rfm_segments", "cumulative_dist", "lag_analysis", "product_ranking",
-    "customer_sales_rank", "customer_scorecard", "customer_line_numbers", "numeric_profile",
-]
-
-
-@pytest.mark.parametrize("name", ORDERING_JOBS)
-def test_distributed_ordering_matches_reference_sql(spark, sf001, name, monkeypatch):
-    from tillroll.operators import ordering
-
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
-    module, func = job_path(name)
-    job = getattr(importlib.import_module(module), func)
-    cols, rows = duck_rows(sf001, reference_sql()[name])
-    same_rows(job(spark, sf001), cols, rows)
-
-
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     """The same comparison over the small tables with NULLs, repeated rows and repeated keys."""

@@ -16,8 +16,7 @@ def _skewed(spark, n=30_000):
     )
 
 
-def test_hot_group_is_split_across_range_partitions(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+def test_hot_group_is_split_across_range_partitions(spark):
     df = _skewed(spark)
     tagged = ordering._tagged(df.persist(StorageLevel.MEMORY_AND_DISK), [F.col("customer_id"), F.col("amount"), F.col("id")])
     parts = tagged.filter(F.col("customer_id") == "hot").select(F.shiftright("_mono", 33).alias("p")).distinct().count()
@@ -26,8 +25,7 @@ def test_hot_group_is_split_across_range_partitions(spark, monkeypatch):
     assert biggest < df.count() / 3
 
 
-def test_hot_group_row_numbers_and_lags_are_whole(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+def test_hot_group_row_numbers_and_lags_are_whole(spark):
     df = _skewed(spark, 9_000)
     order = [F.col("amount").desc(), F.col("id")]
     got = ordering.lag_within(df, ["customer_id"], order, {"id": "prev_id"})
@@ -37,3 +35,17 @@ def test_hot_group_row_numbers_and_lags_are_whole(spark, monkeypatch):
     numbered = ordering.row_number_within(df, ["customer_id"], order, "rn")
     hot = numbered.filter(F.col("customer_id") == "hot").agg(F.min("rn"), F.max("rn"), F.count(F.lit(1))).first()
     assert tuple(hot) == (1, 3000, 3000)
+
+
+def test_final_tasks_hold_little_of_a_hot_group(spark):
+    """Without broadcast joins of the rows, row numbers and ranks still leave a hot key spread out."""
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = _skewed(spark)
+        numbered = ordering.row_number_within(df, ["customer_id"], [F.col("amount").desc(), F.col("id")], "n")
+        ranked = ordering.rank_by(df, F.col("customer_id"), "customer_id", [F.col("id")], "n")
+        for result in (numbered, ranked):
+            hot = result.where("customer_id = 'hot'").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+            assert hot <= 6_000  # of 10,000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

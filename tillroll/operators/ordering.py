@@ -12,12 +12,10 @@ work spreads over the cluster:
 4. add each partition's offset from a table with one row per partition, a
    size bounded by the partition count, which is therefore safe to broadcast.
 
-Ranks, tiles, lags and running sums are then equi-joins and partial
-aggregations on top of the global position.
+Tiles are then arithmetic on the global position, and lags an equi-join on it.
 
-Like a broadcast threshold, an input proven small (a bounded count finds at
-most ``SINGLE_TASK_ROWS`` rows) is ordered by a plain window in one task, which
-skips the sampling and offset jobs; anything larger takes the distributed path.
+A group or a tied value that spans partitions is carried from one to the next by
+that same small table, so no row is ever joined to its group.
 """
 
 from __future__ import annotations
@@ -31,8 +29,6 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint_root
 
 SEQ = "_seq"
-# Largest input ordered in a single task; set to 0 to always use the distributed path.
-SINGLE_TASK_ROWS = 500_000
 _MONO = "_mono"
 _PART = "_part"
 _LOCAL_BITS = 33
@@ -73,44 +69,49 @@ def _tagged(source: DataFrame, order: Sequence) -> DataFrame:
         source.unpersist()
 
 
-def _small(source: DataFrame) -> bool:
-    """True when ``source`` has at most SINGLE_TASK_ROWS rows (each partition stops early)."""
-    limit = SINGLE_TASK_ROWS
-    return limit > 0 and source.limit(limit + 1).count() <= limit
+def _cached(df: DataFrame) -> DataFrame:
+    """The input, cached for the range sampling and the shuffle that follow."""
+    checkpoint_root(df.sparkSession)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _cached(df: DataFrame) -> tuple[DataFrame, bool]:
-    """The input, cached for the work that follows, and whether it is proven small.
+def _with_run_starts(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    """Add ``_seq`` and ``_start``, the position of the first row with the same ``keys``.
 
-    The size check computes the cached input, which either path then reuses.
+    ``order`` begins with ``keys``, so equal keys lie side by side.  A run that
+    starts within a partition is found there; only a partition's first run can
+    continue an earlier one, and its start comes from a table with one row per
+    partition.
     """
-    checkpoint_root(df.sparkSession)
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return source, _small(source)
-
-
-def _pinned(source: DataFrame, result: DataFrame) -> DataFrame:
-    """Materialise ``result`` in the checkpoint folder and release the cached input."""
-    try:
-        return result.checkpoint(eager=True)
-    finally:
-        source.unpersist()
+    seq = with_sequence(df, order, keep_partition=True)
+    run = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    local = seq.withColumn("_here", F.min(SEQ).over(Window.partitionBy(_PART, *keys)))
+    ends = seq.groupBy(_PART).agg(F.min_by(run, SEQ).alias("_first"), F.max_by(run, SEQ).alias("_last"), F.min(SEQ).alias("_from"))
+    lasts = local.groupBy(_PART).agg(F.max("_here").alias("_last_start"))
+    by_part = Window.orderBy(_PART)
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    table = ends.join(lasts, _PART).withColumn("_goes_on", F.coalesce(F.col("_first").eqNullSafe(F.lag("_last").over(by_part)) & F.lag("_from").over(by_part).isNotNull(), F.lit(False)))
+    fresh = F.when(~(F.col("_goes_on") & (F.col("_last_start") == F.col("_from"))), F.col("_last_start"))
+    table = table.withColumn("_fresh", fresh).select(
+        F.col(_PART).alias("_p"), "_from", F.when(F.col("_goes_on"), F.last("_fresh", ignorenulls=True).over(earlier)).alias("_carried")
+    )
+    joined = local.join(F.broadcast(table), F.col(_PART) == F.col("_p"))
+    carried = (F.col("_here") == F.col("_from")) & F.col("_carried").isNotNull()
+    return joined.select(*df.columns, SEQ, F.when(carried, F.col("_carried")).otherwise(F.col("_here")).alias("_start"))
 
 
-def with_sequence(df: DataFrame, order: Sequence) -> DataFrame:
+def with_sequence(df: DataFrame, order: Sequence, keep_partition: bool = False) -> DataFrame:
     """Add ``_seq``, the 0-based position of each row in ``order``.
 
     ``order`` must be a strict total order: end it with a unique key.
     """
-    source, small = _cached(df)
-    if small:
-        position = F.row_number().over(Window.orderBy(*_as_cols(order))) - 1
-        return _pinned(source, source.withColumn(SEQ, position))
+    source = _cached(df)
     tagged = _tagged(source, order)
     offsets = _partition_offsets(tagged)
     local = F.col(_MONO).bitwiseAND((1 << _LOCAL_BITS) - 1)
     joined = tagged.join(F.broadcast(offsets), F.shiftright(F.col(_MONO), _LOCAL_BITS) == F.col(_PART))
-    return joined.select(*[F.col(c) for c in df.columns], (local + F.col("_offset")).alias(SEQ))
+    kept = [_PART] if keep_partition else []
+    return joined.select(*[F.col(c) for c in df.columns], (local + F.col("_offset")).alias(SEQ), *kept)
 
 
 def with_running_sum(df: DataFrame, order: Sequence, value: str, name: str) -> DataFrame:
@@ -119,11 +120,7 @@ def with_running_sum(df: DataFrame, order: Sequence, value: str, name: str) -> D
     ``order`` must be a strict total order; ``value`` should be exact (integer or
     decimal) so that the sum does not depend on the partitioning.
     """
-    source, small = _cached(df)
-    if small:
-        w = Window.orderBy(*_as_cols(order))
-        running = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        return _pinned(source, source.withColumns({SEQ: F.row_number().over(w) - 1, name: running}))
+    source = _cached(df)
     tagged = _tagged(source, order)
     offsets = _partition_offsets(tagged, value)
     part = F.shiftright(F.col(_MONO), _LOCAL_BITS)
@@ -143,18 +140,8 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence, name
 
     ``group + order`` must be a strict total order.
     """
-    source, small = _cached(df)
-    if small:
-        w = Window.partitionBy(*group).orderBy(*_as_cols(order))
-        return _pinned(source, source.withColumn(name, F.row_number().over(w)))
-    seq = with_sequence(source, [F.col(g).asc_nulls_first() for g in group] + list(order))
-    starts = seq.groupBy(*group).agg(F.min(SEQ).alias("_start"))
-    starts = starts.select(*[F.col(g).alias("_g_" + g) for g in group], "_start")
-    cond = F.lit(True)
-    for g in group:
-        cond = cond & seq[g].eqNullSafe(starts["_g_" + g])
-    joined = seq.join(starts, cond)
-    return joined.select(*[F.col(c) for c in df.columns], (F.col(SEQ) - F.col("_start") + 1).cast("int").alias(name))
+    runs = _with_run_starts(df, group, [F.col(g).asc_nulls_first() for g in group] + list(order))
+    return runs.select(*[F.col(c) for c in df.columns], (F.col(SEQ) - F.col("_start") + 1).cast("int").alias(name))
 
 
 def lag_within(
@@ -165,10 +152,7 @@ def lag_within(
     The previous row is found by an equi-join on the global position, a unique
     key, so no group is gathered into one task.
     """
-    source, small = _cached(df)
-    if small:
-        w = Window.partitionBy(*group).orderBy(*_as_cols(order))
-        return _pinned(source, source.withColumns({n: F.lag(c).over(w) for c, n in cols.items()}))
+    source = _cached(df)
     seq = with_sequence(source, [F.col(g).asc_nulls_first() for g in group] + list(order))
     prev = seq.select(
         (F.col(SEQ) + 1).alias("_p_seq"),
@@ -190,16 +174,10 @@ def rank_by(df: DataFrame, value: Column, value_name: str, tiebreak: Sequence, n
     """RANK() OVER (ORDER BY value) over the whole table.
 
     ``value`` carries its direction and NULL placement; ``tiebreak`` makes the
-    order strict.  rank = 1 + rows strictly ahead = 1 + first position of the
-    value, found with a partial aggregation per distinct value.
+    order strict.  rank = 1 + position of the first row with the value.
     """
-    source, small = _cached(df)
-    if small:
-        return _pinned(source, source.withColumn(name, F.rank().over(Window.orderBy(value))))
-    seq = with_sequence(source, [value] + list(tiebreak))
-    firsts = seq.groupBy(F.col(value_name).alias("_v")).agg(F.min(SEQ).alias("_first"))
-    joined = seq.join(firsts, seq[value_name].eqNullSafe(firsts["_v"]))
-    return joined.select(*[F.col(c) for c in df.columns], (F.col("_first") + 1).cast("int").alias(name))
+    runs = _with_run_starts(df, [value_name], [value] + list(tiebreak))
+    return runs.select(*[F.col(c) for c in df.columns], (F.col("_start") + 1).cast("int").alias(name))
 
 
 def dense_rank_within(
@@ -210,10 +188,7 @@ def dense_rank_within(
     Distinct (group, value) pairs are numbered in order; a pair's dense rank is
     its position minus the position of its group's first pair.
     """
-    source, small = _cached(df)
-    if small:
-        w = Window.partitionBy(*group).orderBy(value)
-        return _pinned(source, source.withColumn(name, F.dense_rank().over(w)))
+    source = _cached(df)
     pinned = source.checkpoint(eager=True)
     source.unpersist()
     pairs = pinned.select(*group, value_name).distinct()
@@ -236,10 +211,7 @@ def ntile_by(df: DataFrame, order: Sequence, tiles: int, name: str) -> DataFrame
 
 def ntiles_by(df: DataFrame, orders: dict[str, Sequence], tiles: int) -> DataFrame:
     """Several NTILE columns, one per ``{name: order}``; each order must be strict."""
-    source, small = _cached(df)
-    if small:
-        cols = {name: F.ntile(tiles).over(Window.orderBy(*_as_cols(order))) for name, order in orders.items()}
-        return _pinned(source, source.withColumns(cols))
+    source = _cached(df)
     out = source
     for name, order in orders.items():
         seq = with_sequence(out, order)

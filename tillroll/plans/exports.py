@@ -125,11 +125,14 @@ def file_check_and_copy(
     the same multiset of rows as the source (``exceptAll`` both ways).
     """
     out = target or new_output_dir(spark, "file-copy")
-    manifest = file_manifest(spark, data_dir, "*.parquet")
+    manifest = file_manifest(spark, data_dir)
     wanted = [table_path(data_dir, n).rsplit("/", 1)[1] for n in tables]
-    present = {r.file_name for r in manifest.select("file_name").collect()}
-    names = [n for n in wanted if n in present]
+    sizes = {r.file_name: r.size_bytes for r in manifest.collect()}
+    names = [n for n in wanted if n in sizes]
+
     def check(name: str) -> tuple:
+        if sizes[name] == 0:
+            return name, 0, 0, False
         source = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}")
         n = source.count()
         if n == 0:

@@ -202,7 +202,7 @@ def top_ranked_customers(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     ).scalar()
     n_rows, low, known = kth.getField("n"), kth.getField("low"), kth.getField("known")
     # Fewer than k rows: keep all.  k-th total NULL (only NULLs so far): keep the NULLs.
-    keep = (n_rows < k) | F.col("_total").isNull() | ((known == n_rows) & (F.col("_total") >= low))
+    keep = (n_rows < k) | F.col("_total").isNull() | ((known > 0) & (F.col("_total") >= low))
     kept = rows.filter(keep)
     levels = kept.groupBy("_total").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy(F.col("_total").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)

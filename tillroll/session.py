@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,9 +11,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, the shared folder for lineage cuts.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``).  Only a local-mode session without one gets a fresh
-    folder of its own; on a cluster a machine-local folder would be unsafe, so an
-    unset setting is an error there.
+    ``setCheckpointDir``).  A session without one uses a folder beside the tables
+    of ``spark.sql.warehouse.dir``, which all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,11 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder for this job"
-            )
-        configured = tempfile.mkdtemp(prefix="tillroll-ckpt-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with types inferred from the data (exploration only: two passes)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.csv(path, header=True, inferSchema=True, quote='"', escape='"', multiLine=True)
 
 
 def scan_csv_typed(
@@ -45,28 +45,23 @@ def scan_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Da
     )
 
 
-def scan_parquet(spark: SparkSession, path: str, where=None, cols=None) -> DataFrame:
-    """Parquet read with an optional filter and projection, both pushed to the scan."""
-    df = spark.read.parquet(path)
-    if where is not None:
-        df = df.filter(where)
-    if cols:
-        df = df.select(*cols)
-    return df
-
-
 def sink_csv(
     df: DataFrame,
     path: str,
     single_file: bool = False,
     encoding: str = "UTF-8",
 ) -> str:
-    """Overwrite a header CSV dataset; NULL is written as an empty field.
+    """Overwrite a header CSV dataset; NULL is written as an empty field, white space is kept.
+
+    A character that ``encoding`` lacks fails the job rather than become a question mark.
 
     ``single_file`` funnels the rows through one task, so use it for small
     results only; a large export stays one part file per task.
     """
     out = df.coalesce(1) if single_file else df
+    if encoding.upper() != "UTF-8":
+        text = [c for c, kind in df.dtypes if kind == "string"]
+        out = out.withColumns({c: F.decode(F.encode(F.col(c), encoding), encoding) for c in text})
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -75,6 +70,8 @@ def sink_csv(
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -105,22 +102,28 @@ def sql_over_views(spark: SparkSession, tables: dict, sql: str, args: dict | Non
     return spark.sql(sql, args=args or {})
 
 
-def file_manifest(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:
-    """Name, size and modification time of each dataset file in a folder, contents unread.
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if ``path``, in any file system that Spark reads, is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def file_manifest(spark: SparkSession, path: str, suffix: str = ".parquet") -> DataFrame:
+    """Name, size and modification time of each dataset in a folder, contents unread and empty files included.
 
     A dataset stored as a folder of part files (``<name>.parquet/part-*``) counts as
     one entry named after the folder, with the parts' total size and latest time.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", "length", "modificationTime")
-    )
-    root = path.rstrip("/").rsplit("/", 1)[-1]
-    entry = F.regexp_extract("path", "/" + root.replace(".", r"\.") + r"/([^/]+)", 1)
-    return files.groupBy(entry.alias("file_name")).agg(
-        F.sum("length").cast("bigint").alias("size_bytes"),
-        F.max("modificationTime").alias("modified_at"),
-    )
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    rows = []
+    for entry in system.listStatus(root):
+        if not entry.getPath().getName().endswith(suffix):
+            continue
+        files = [entry]
+        if entry.isDirectory():
+            files = [f for f in system.listStatus(entry.getPath()) if not f.getPath().getName().startswith(("_", "."))]
+        latest = max((f.getModificationTime() for f in files), default=entry.getModificationTime())
+        rows.append((entry.getPath().getName(), sum(f.getLen() for f in files), latest))
+    found = spark.createDataFrame(rows, "file_name string, size_bytes long, at long")
+    return found.select("file_name", "size_bytes", F.timestamp_millis("at").alias("modified_at"))

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import IntegerType, StructType
 
 from tillroll.plans.customers import MASTER_COLUMNS, clean_master
 from tillroll.session import new_output_dir
+from tillroll.sources.files import is_folder
 from tillroll.sources.tables import read_table, table_path
 
 BATCH = "batch_id"
@@ -34,7 +36,9 @@ def _commits(spark: SparkSession, table_dir: str) -> DataFrame:
     schema = "epoch long, path string"
     try:
         return spark.read.schema(schema).parquet(_log_path(table_dir))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -112,12 +116,8 @@ def changes_stream_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     table_dir = f"{out}/customers"
     start_table(spark, read_table(spark, data_dir, "customer_master"), table_dir)
     updates = read_table(spark, data_dir, "customer_updates")
-    run_change_stream(
-        spark,
-        data_dir.rstrip("/"),
-        updates.schema,
-        table_dir,
-        f"{out}/checkpoint",
-        path_glob=table_path(data_dir, "customer_updates").rsplit("/", 1)[1],
-    )
+    # A stream reads folders: the table's own, or the data folder's one file of that name.
+    source = table_path(data_dir, "customer_updates")
+    folder, glob = (source, None) if is_folder(spark, source) else source.rsplit("/", 1)
+    run_change_stream(spark, folder, updates.schema, table_dir, f"{out}/checkpoint", path_glob=glob)
     return current_table(spark, table_dir)
