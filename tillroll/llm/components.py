@@ -8,31 +8,32 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint_root
 
 
+def _two_rows(first: tuple, second: tuple, names: tuple) -> F.Column:
+    """Both pairs as rows, without reading the table once for each."""
+    rows = [F.struct(*[F.col(c).alias(n) for c, n in zip(row, names)]) for row in (first, second)]
+    return F.explode(F.array(*rows)).alias("row")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); the component is its smallest node.
 
-    Alternates two steps until nothing changes: every node sends its larger
-    neighbours to the smallest node it knows, then itself and its smaller
-    neighbours.  Each step keeps at most one edge per edge, so a node with very
-    many neighbours costs no more than they do, and the number of rounds grows
-    with the logarithm of the graph's size.
+    Every edge leads from its larger node to its smaller one.  Once each node
+    knows a single smaller node, or none, those are the components.  Until then
+    two steps alternate: every node sends its larger neighbours to the smallest
+    node it knows, then itself and its smaller neighbours.  Each step keeps at
+    most one edge per edge, so a node with very many neighbours costs no more
+    than they do, and the number of rounds grows with the logarithm of the
+    graph's size.
     """
     checkpoint_root(edges.sparkSession)
-    high, low = F.greatest("a", "b"), F.least("a", "b")
-    pairs = edges.where("a <> b").select(high.alias("a"), low.alias("b")).distinct().checkpoint()
-    mark = None
+    pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     while True:
-        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+        known = pairs.select(_two_rows(("a", "b"), ("b", "b"), ("node", "component"))).groupBy("row.node").agg(
+            F.min("row.component").alias("component"), F.max("row.component").alias("_other")
+        ).checkpoint()
+        if known.where("component <> _other").isEmpty():
+            return known.select("node", "component")
+        large = pairs.join(known, pairs["b"] == known["node"]).select("a", F.col("component").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array(
-            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))
-        )).alias("e")).select("e.a", "e.b")
+        small = large.join(least, "a").select(_two_rows(("a", "m"), ("b", "m"), ("a", "b"))).select("row.*")
         pairs = small.where("a <> b").distinct().checkpoint()
-        new = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if new == mark:
-            break
-        mark = new
-    roots = pairs.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
-    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -153,12 +153,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     members = buckets.join(shared.select("bucket", "first"), "bucket").checkpoint()
     near_first = members.where("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b")).distinct().checkpoint()
     sets = _sets(docs, make_sieve(near_first.select(F.explode(F.array("a", "b")).alias("id")).distinct()), words).checkpoint()
-    links = _confirmed(near_first, sets, percent).checkpoint()
-    groups = components(links).checkpoint()
+    groups = components(_confirmed(near_first, sets, percent))
     for turn in range(leader_turns):
         tried = _with_leaders(_still_split(members, groups), turn)
-        links = links.unionByName(_confirmed(tried, sets, percent)).checkpoint()
-        groups = components(links).checkpoint()
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = components(known.unionByName(_confirmed(tried, sets, percent)))
 
     # What is still apart is compared across the groups, unless sizes or parities rule a link out.
     split = _still_split(members, groups).join(distinct.select("text_id", "parity"), "text_id").checkpoint()
@@ -172,7 +171,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
         .distinct()
         .checkpoint()
     )
-    groups = components(links.unionByName(_confirmed(across, sets, percent))).checkpoint()
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = components(known.unionByName(_confirmed(across, sets, percent)))
 
     # Only sets with copies or links need a lookup; every other document is its own group.
     named = distinct.join(groups, distinct["text_id"] == groups["node"], "left").select(
