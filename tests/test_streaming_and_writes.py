@@ -58,7 +58,7 @@ def test_refresh_publishes_unique_keys_and_appends_audit(spark, sf0001):
     result = customers.customer_refresh(spark, sf0001, out_dir=out)
     assert result.count() == result.select("customer_id").distinct().count()
     customers.customer_refresh(spark, sf0001, out_dir=f"{out}/again")
-    assert _sorted_rows(spark.read.parquet(f"{out}/again/customers")) == _sorted_rows(result)
+    assert _sorted_rows(spark.table("customers_refreshed")) == _sorted_rows(result)
     audit = spark.read.parquet(f"{out}/merge_audit")
     last = audit.orderBy(F.col("batch_id").desc()).first()
     assert last.total_after == result.count()

@@ -20,7 +20,7 @@ from tillroll.functions.money import net_value
 from tillroll.functions.text import is_blank, is_valid_email, title_case
 from tillroll.operators.cleaning import broken_rules, dedup_rows, drop_after, drop_zero_quantity, split_missing_key
 from tillroll.session import new_output_dir
-from tillroll.sources.files import sink_parquet
+from tillroll.sources.files import path_exists, sink_parquet
 from tillroll.sources.tables import RawShop, read_shop, read_table
 
 # End of trading: orders dated later are future-dated typos.
@@ -103,6 +103,11 @@ FACT_COLUMNS = [
     "region_code", "product_id", "product_name", "category", "quantity", "unit_price", "discount_percent",
 ]
 
+# What the load writes: orders carry their customer's attributes, and lines are whole facts, so reports need no joins.
+CLEAN_TABLES = ("customers", "products", "orders", "lines")
+LOADED_ORDER_COLUMNS = ORDER_COLUMNS + ["customer_name", "customer_type", "registration_date"]
+LOAD_COUNTS = "load_counts"  # written last, so its presence tells a complete load
+
 
 @dataclass(frozen=True)
 class CleanShop:
@@ -125,7 +130,12 @@ def clean_shop(raw: RawShop, as_of: str = AS_OF) -> CleanShop:
 
 
 def read_clean_shop(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> CleanShop:
-    return clean_shop(read_shop(spark, data_dir), as_of)
+    """The clean shop of a folder: as ``shop_clean_load`` left it there, else cleaned from the raw tables."""
+    if not path_exists(spark, f"{data_dir}/{LOAD_COUNTS}"):
+        return clean_shop(read_shop(spark, data_dir), as_of)
+    customers, products, orders, lines = (spark.read.parquet(f"{data_dir}/{t}") for t in CLEAN_TABLES)
+    net = net_value(F.col("quantity"), F.col("unit_price"), F.col("discount_percent"))
+    return CleanShop(customers, products, orders, lines.withColumn("net", net))
 
 
 def facts(clean: CleanShop) -> DataFrame:
@@ -205,7 +215,8 @@ def shop_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes ``customers``, ``products``, ``orders`` and ``lines`` (kept rows),
     ``quarantine`` (every rejected row as JSON with its table and broken rules),
     ``invalid_emails`` and ``_staging`` (every distinct row with its broken rules)
-    under ``out_dir``.  Each child is validated against
+    under ``out_dir``, and last the returned counts.  Shop reports given ``out_dir``
+    as their data folder read these tables and clean nothing again.  Each child is validated against
     the parent table as written, which also cuts the lineage between steps.
     Returns one row per table: raw, repeated, kept and quarantined row counts.
     """
@@ -221,7 +232,7 @@ def shop_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
         staged = spark.read.parquet(f"{out}/_staging/{name}")
         bad = staged.filter(F.size("_broken") > 0).select(
             F.lit(name).alias("table_name"),
-            F.to_json(F.struct(*[F.col(c) for c in staged.columns if c != "_broken"])).alias("row"),
+            F.to_json(F.struct(*[F.col(c) for c in staged.columns if c != "_broken"]), {"ignoreNullFields": "false"}).alias("row"),
             F.col("_broken").alias("rules"),
         )
         tally = staged.agg(F.count_if(F.size("_broken") == 0).alias("kept"), F.count_if(F.size("_broken") > 0).alias("bad"))
@@ -242,9 +253,11 @@ def shop_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
         emails_job = pool.submit(sink_parquet, invalid_emails(spark, data_dir), f"{out}/invalid_emails")
         customers, products = customers_job.result(), products_job.result()
         emails_job.result()
-    orders = publish(annotate_orders(raw.orders, customers, as_of), "orders", ORDER_COLUMNS, raw.orders)
-    publish(annotate_lines(raw.lines, orders, products), "lines", LINE_COLUMNS, raw.lines)
-    return spark.createDataFrame(
-        [counts[t] for t in ("customers", "products", "orders", "lines")],
+    orders = publish(annotate_orders(raw.orders, customers, as_of), "orders", LOADED_ORDER_COLUMNS, raw.orders)
+    publish(annotate_lines(raw.lines, orders, products), "lines", FACT_COLUMNS, raw.lines)
+    loaded = spark.createDataFrame(
+        [counts[t] for t in CLEAN_TABLES],
         "table_name string, raw_rows bigint, repeated_rows bigint, kept_rows bigint, quarantined_rows bigint",
     )
+    sink_parquet(loaded, f"{out}/{LOAD_COUNTS}")
+    return loaded

@@ -102,6 +102,12 @@ def sql_over_views(spark: SparkSession, tables: dict, sql: str, args: dict | Non
     return spark.sql(sql, args=args or {})
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a file or folder in any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True if ``path``, in any file system that Spark reads, is a folder."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
