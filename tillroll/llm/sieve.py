@@ -40,15 +40,19 @@ def make_sieve(keys: DataFrame, bits: int = BITS) -> Sieve:
     """A sieve of the keys in the only column of ``keys``: non-null longs, or arrays of them."""
 
     def place(batches):
+        # One bitmap a task: however often a key occurs there, what leaves the task stays within its size.
+        held = np.zeros((1 << bits) // 8, np.uint8)
         for batch in batches:
-            held = batch.column(0)
-            held = held.flatten() if pa.types.is_list(held.type) else held
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slots(held.to_numpy(), bits)))], names=["slot"])
-
-    slots = keys.mapInArrow(place, "slot long")
-    maps = slots.groupBy(F.floor(F.col("slot") / _PER_ROW).alias("row")).agg(
-        F.bitmap_construct_agg(F.col("slot") % _PER_ROW).alias("map")
-    )
+            column = batch.column(0)
+            column = column.flatten() if pa.types.is_list(column.type) else column
+            slots = _slots(column.to_numpy(), bits)
+            np.bitwise_or.at(held, slots >> 3, np.uint8(1) << (slots & 7).astype(np.uint8))
+        rows = held.reshape(-1, _PER_ROW // 8)
+        used = np.flatnonzero(rows.any(1))
+        maps = pa.array([rows[i].tobytes() for i in used], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), maps], names=["row", "map"])
+
+    maps = keys.mapInArrow(place, "row long, map binary").groupBy("row").agg(F.bitmap_or_agg("map").alias("map"))
     held = np.zeros((1 << bits) // 8, np.uint8)
     for row in maps.toLocalIterator():  # at most 2**bits / 8 bytes in all
         held[row["row"] * _PER_ROW // 8 :][: _PER_ROW // 8] = np.frombuffer(row["map"], np.uint8)
