@@ -25,28 +25,34 @@ def _planes(values: np.ndarray, width: int) -> bytes:
     return values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
 
-def _unplanes(raw: bytes, width: int) -> np.ndarray:
+def _unplanes(raw: np.ndarray, width: int) -> np.ndarray:
     wide = np.zeros((8, len(raw) // width), np.uint8)
-    wide[:width] = np.frombuffer(raw, np.uint8).reshape(width, -1)
+    wide[:width] = raw.reshape(width, -1)
     return wide.T.copy().view("<u8").ravel()
 
 
-def packed(kind: int, bucket: np.ndarray, owner: np.ndarray, number: np.ndarray, key: np.ndarray, width: int = 8) -> pa.RecordBatch:
+def packed(
+    kind: int, bucket: np.ndarray, owner: np.ndarray, number: np.ndarray | None, key: np.ndarray, width: int = 8
+) -> pa.RecordBatch:
     """One row per bucket from one entry per key; entries of an owner should follow one another.
 
-    ``number`` goes with each entry: a place below 2**32, or any 64 bits as unsigned
-    integers; ``key`` keeps its lowest ``width`` bytes.
+    ``number`` goes with each entry: a place below 2**32, any 64 bits as unsigned
+    integers, or nothing, which arrives as 0; ``key`` keeps its lowest ``width`` bytes.
     """
     order = np.argsort(bucket.astype(np.uint32), kind="stable")
-    bucket, owner, number, key = bucket[order], owner[order], number[order], key[order]
-    places = number.dtype != np.uint64  # these ascend, so their steps compress well
+    bucket, owner, key = bucket[order], owner[order], key[order]
+    number = None if number is None else number[order]
     edges = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)])) if len(bucket) else np.zeros(1, int)
     rows = []
     for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
         mine = owner[start:end]
         runs = np.concatenate(([0], np.flatnonzero(np.diff(mine)) + 1))
-        numbers = number[start:end]
-        steps = _planes(np.diff(numbers.astype(np.int64), prepend=0) & 0xFFFFFFFF, 4) if places else _planes(numbers, 8)
+        if number is None:
+            steps = b""
+        elif number.dtype == np.uint64:
+            steps = _planes(number[start:end], 8)
+        else:  # places ascend, so their steps compress well
+            steps = _planes(np.diff(number[start:end].astype(np.int64), prepend=0) & 0xFFFFFFFF, 4)
         rows.append((
             int(bucket[start]), kind, mine[runs].astype("<i8").tobytes(),
             _planes(np.diff(np.append(runs, len(mine))), 4), steps, _planes(key[start:end], width),
@@ -59,19 +65,26 @@ def packed(kind: int, bucket: np.ndarray, owner: np.ndarray, number: np.ndarray,
 
 
 def unpacked(batches: list[pa.RecordBatch], kind: int, width: int = 8, places: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owners, numbers and keys of all entries of one kind; ``places`` tells how the numbers were sent."""
-    owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    numbers = [np.zeros(0, np.int64 if places else np.uint64)]
+    """Owners, numbers and keys of all entries of one kind; ``places`` tells how the numbers were sent.
+
+    The rows are read where they lie, into arrays made for the whole bucket.
+    """
+    rows = []
     for batch in batches:
-        for row in batch.select(["kind", "owners", "runs", "numbers", "keys"]).to_pylist():
-            if row["kind"] == kind:
-                owners.append(np.repeat(np.frombuffer(row["owners"], "<i8"), _unplanes(row["runs"], 4).astype(np.int64)))
-                numbers.append(
-                    (np.cumsum(_unplanes(row["numbers"], 4)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                    if places else _unplanes(row["numbers"], 8)
-                )
-                keys.append(_unplanes(row["keys"], width))
-    return np.concatenate(owners), np.concatenate(numbers), np.concatenate(keys)
+        columns = [batch.column(c) for c in ("owners", "runs", "numbers", "keys")]
+        for i in np.flatnonzero(batch.column("kind").to_numpy() == kind).tolist():
+            rows.append([np.frombuffer(column[i].as_buffer(), np.uint8) for column in columns])
+    total = sum(len(row[3]) for row in rows) // width
+    owners, keys = np.empty(total, np.int64), np.empty(total, np.uint64)
+    numbers = np.zeros(total, np.int64 if places else np.uint64)
+    end = 0
+    for held, runs, number, key in rows:
+        start, end = end, end + len(key) // width
+        owners[start:end] = np.repeat(held.view("<i8"), _unplanes(runs, 4).astype(np.int64))
+        keys[start:end] = _unplanes(key, width)
+        if len(number):
+            numbers[start:end] = np.cumsum(_unplanes(number, 4)) & np.uint64(0xFFFFFFFF) if places else _unplanes(number, 8)
+    return owners, numbers, keys
 
 
 def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

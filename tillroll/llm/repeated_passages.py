@@ -37,6 +37,7 @@ WINDOW = 50
 _KEY_BYTES = 5
 _KEY_MASK = np.uint64((1 << 39) - 1)  # the 40th bit marks an indexed block
 _ANCHOR = np.uint64(1 << 39)
+_PARTS = 8
 
 
 def _windows(part: pa.RecordBatch, size: int, second: bool = False) -> tuple[np.ndarray, ...]:
@@ -76,18 +77,23 @@ def _with_hits(docs: DataFrame, block: int) -> DataFrame:
             anchor[order[shared & first]] = True
             code = (keys & _KEY_MASK) | np.where(anchor, _ANCHOR, np.uint64(0))
             bucket = ((keys >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
-            yield packed(0, bucket[sent], owner[sent], 0 * place[sent], code[sent], _KEY_BYTES)
+            yield packed(0, bucket[sent], owner[sent], None, code[sent], _KEY_BYTES)
             settled = np.unique(owner[order[shared]])
-            yield packed(1, settled % buckets, settled, 0 * settled, settled.view(np.uint64), 1)
+            yield packed(1, settled % buckets, settled, None, settled.view(np.uint64), 1)
 
     def receive(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, _, codes = unpacked(batches, 0, _KEY_BYTES)
-        order, starts, lengths, low, high = _first_and_last(owner, codes & _KEY_MASK)
-        hit = low != high
-        if len(codes):
-            hit &= np.repeat(np.maximum.reduceat(codes[order] & _ANCHOR, starts) > 0, lengths)
+        hits = []
+        for part in range(_PARTS):  # keys fall into one part each, so the arrays that sorting needs stay small
+            mine = np.flatnonzero(codes % np.uint64(_PARTS) == part)
+            owners, code = owner[mine], codes[mine]
+            order, starts, lengths, low, high = _first_and_last(owners, code & _KEY_MASK)
+            hit = low != high
+            if len(code):
+                hit &= np.repeat(np.maximum.reduceat(code[order] & _ANCHOR, starts) > 0, lengths)
+            hits.append(np.unique(owners[order[hit]]))
         settled, _, _ = unpacked(batches, 1, 1)
-        found = np.unique(np.concatenate((owner[order[hit]], settled)))
+        found = np.unique(np.concatenate((*hits, settled)))
         yield pa.RecordBatch.from_arrays([pa.array([found], pa.list_(pa.int64()))], names=["doc_ids"])
 
     return exchange(docs, send, receive, "doc_ids array<long>")
