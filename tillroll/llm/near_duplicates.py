@@ -152,7 +152,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     shared = buckets.groupBy("bucket").agg(F.min("text_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = buckets.join(shared.select("bucket", "first"), "bucket").checkpoint()
     near_first = members.where("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b")).distinct().checkpoint()
-    sets = _sets(docs, make_sieve(near_first.select(F.explode(F.array("a", "b")).alias("id")).distinct()), words).checkpoint()
+    sets = _sets(docs, make_sieve(near_first.select(F.explode(F.array("a", "b")))), words).checkpoint()
     groups = components(_confirmed(near_first, sets, percent))
     for turn in range(leader_turns):
         tried = _with_leaders(_still_split(members, groups), turn)

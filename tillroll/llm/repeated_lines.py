@@ -203,7 +203,7 @@ def _verified(edits: int):
 def linked_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(a, b): every pair of different lines, by their hashes, within ``edits`` edits of each other."""
     pairs = _candidates(docs, edits, min_chars).checkpoint()
-    wanted = make_sieve(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+    wanted = make_sieve(pairs.select(F.explode(F.array("a", "b"))))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):

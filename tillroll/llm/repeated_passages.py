@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.postings import SLICE_BYTES, exchange, groups, packed, unpacked
-from tillroll.llm.sieve import Sieve, make_sieve
+from tillroll.llm.sieve import PARTS_SCHEMA, Sieve, make_sieve, marked, merged_sieve
 from tillroll.llm.text import mix, slices, texts, window_hashes, word_hashes, word_spans
 from tillroll.session import checkpoint_root
 from tillroll.sources.tables import read_table
@@ -61,8 +61,8 @@ def _first_and_last(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np
     return order, starts, lengths, np.repeat(low, lengths), np.repeat(high, lengths)
 
 
-def _with_hits(docs: DataFrame, block: int) -> DataFrame:
-    """Arrays of the ids (some repeated) of documents that share a block of words with another document."""
+def _with_hits(docs: DataFrame, block: int) -> Sieve:
+    """A sieve of the documents that share a block of words with another document."""
 
     def send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
@@ -93,10 +93,9 @@ def _with_hits(docs: DataFrame, block: int) -> DataFrame:
                 hit &= np.repeat(np.maximum.reduceat(code[order] & _ANCHOR, starts) > 0, lengths)
             hits.append(np.unique(owners[order[hit]]))
         settled, _, _ = unpacked(batches, 1, 1)
-        found = np.unique(np.concatenate((*hits, settled)))
-        yield pa.RecordBatch.from_arrays([pa.array([found], pa.list_(pa.int64()))], names=["doc_ids"])
+        yield marked((*hits, settled))
 
-    return exchange(docs, send, receive, "doc_ids array<long>")
+    return merged_sieve(exchange(docs, send, receive, PARTS_SCHEMA))
 
 
 def _only(docs: DataFrame, sieve: Sieve, passing: bool) -> DataFrame:
@@ -109,7 +108,7 @@ def _only(docs: DataFrame, sieve: Sieve, passing: bool) -> DataFrame:
 
 def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, starts): where runs of ``window`` words start that a smaller doc_id also holds; several rows a document."""
-    anchored = make_sieve(_with_hits(docs, window // 2))
+    anchored = _with_hits(docs, window // 2)
 
     def send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
         chosen = (b.filter(pa.array(anchored.passes(b.column("doc_id").to_numpy()))) for b in batches)
