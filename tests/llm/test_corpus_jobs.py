@@ -96,6 +96,13 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_repeated_passages_with_rows_of_different_length_under_one_id(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = spark.createDataFrame([(1, passage), (2, passage), (2, "only a few words")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_words, r.n_removed) for r in repeated_passages.remove_repeats(rows).collect())
+    assert found == [(1, 60, 0), (2, 4, 0), (2, 60, 60)]
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -95,6 +95,10 @@ def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, starts, np.diff(np.append(starts, len(keys)))
 
 
+def bucket_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def exchange(
     rows: DataFrame,
     send: Callable[[Iterator[pa.RecordBatch], int], Iterator[pa.RecordBatch]],
@@ -102,6 +106,10 @@ def exchange(
     schema: str,
 ) -> DataFrame:
     """Send packed rows to their buckets, then hand each bucket to ``receive`` as a whole."""
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = rows.mapInArrow(lambda batches: send(batches, buckets), SCHEMA)
-    return sent.repartitionById(buckets, "bucket").mapInArrow(lambda batches: receive(list(batches)), schema)
+    buckets = bucket_count(rows)
+    return received(rows.mapInArrow(lambda batches: send(batches, buckets), SCHEMA), receive, schema)
+
+
+def received(sent: DataFrame, receive: Callable[[list[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Hand each bucket of rows that are packed already to ``receive`` as a whole."""
+    return sent.repartitionById(bucket_count(sent), "bucket").mapInArrow(lambda batches: receive(list(batches)), schema)

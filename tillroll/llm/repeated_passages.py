@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.postings import SLICE_BYTES, exchange, groups, packed, unpacked
+from tillroll.llm.postings import SCHEMA, SLICE_BYTES, bucket_count, exchange, groups, packed, received, unpacked
 from tillroll.llm.sieve import PARTS_SCHEMA, Sieve, make_sieve, marked, merged_sieve
 from tillroll.llm.text import mix, slices, texts, window_hashes, word_hashes, word_spans
 from tillroll.session import checkpoint_root
@@ -107,8 +107,8 @@ def _only(docs: DataFrame, sieve: Sieve, passing: bool) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, starts): where runs of ``window`` words start that a smaller doc_id also holds; several rows a document."""
-    anchored = _with_hits(docs, window // 2)
+    """(doc_id, starts): where runs of ``window`` words start that a smaller doc_id also holds; one row a document."""
+    anchored, owner_buckets = _with_hits(docs, window // 2), bucket_count(docs)
 
     def send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
         chosen = (b.filter(pa.array(anchored.passes(b.column("doc_id").to_numpy()))) for b in batches)
@@ -127,13 +127,19 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         later = order[owner[order] > low]
         settled, at, _ = unpacked(batches, 1, 1)
         owner, place = np.concatenate((owner[later], settled)), np.concatenate((place[later], at))
+        by_owner = np.lexsort((place, owner))
+        owner, place = owner[by_owner], place[by_owner]
+        yield packed(0, owner % owner_buckets, owner, place, np.zeros(len(owner), np.uint64), 1)
+
+    def by_document(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owner, place, _ = unpacked(batches, 0, 1)
         by_owner, starts, _ = groups(owner)
         lists = pa.ListArray.from_arrays(
             pa.array(np.append(starts, len(owner)), pa.int32()), pa.array(place[by_owner].astype(np.int32))
         )
         yield pa.RecordBatch.from_arrays([pa.array(owner[by_owner][starts]), lists], names=["doc_id", "starts"])
 
-    return exchange(docs, send, receive, "doc_id long, starts array<int>")
+    return received(exchange(docs, send, receive, SCHEMA), by_document, "doc_id long, starts array<int>")
 
 
 def _trim(window: int):
@@ -145,6 +151,7 @@ def _trim(window: int):
                 sizes.append(len(words))
                 if runs.is_valid and len(runs):
                     at = runs.values.to_numpy()
+                    at = at[at + window <= len(words)]  # rows that share a doc_id may differ in length
                     depth = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(depth)[: len(words)] == 0).tolist()]
                 removed.append(sizes[-1] - len(words))
@@ -164,10 +171,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     named, nameless = docs.where("doc_id is not null"), docs.where("doc_id is null")
     runs = repeated_runs(named, window).checkpoint()
     sieve = make_sieve(runs.select("doc_id"))
-    by_doc = runs.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     none = F.lit(None).cast("array<int>").alias("starts")
     whole = _only(named, sieve, False).unionByName(nameless).select("doc_id", "text", none)
-    cut = _only(named, sieve, True).join(by_doc, "doc_id", "left").select("doc_id", "text", "starts")
+    cut = _only(named, sieve, True).join(runs, "doc_id", "left").select("doc_id", "text", "starts")
     schema = "doc_id long, n_words long, n_removed long, text string"
     return whole.mapInArrow(_trim(window), schema).unionByName(cut.mapInArrow(_trim(window), schema))
 
