@@ -132,6 +132,19 @@ def test_lines_within_two_edits_form_classes(spark, empty):
     assert repeated_lines.line_classes(empty).count() == 0
 
 
+def test_mostly_repeated_documents_lose_their_repeated_lines(spark):
+    line = lambda d, i: " ".join(f"{w}{d}x{i}" for w in ENGLISH)
+    first, second = ([line(d, i) for i in range(10)] for d in (1, 2))
+    borrowed = [*first[:4], "own words that no other page has", *second[:4]]
+    near_copy = [*first[:9], first[9].replace("morning", "evening")]
+    texts = {1: first, 2: second, 3: borrowed, 4: near_copy, 5: first, 6: first[:3] + second[:3]}
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    left = repeated_lines.drop_repeated_lines(docs)
+    found = {r.doc_id: r.text.split("\n") for r in left.collect()}
+    assert found == texts | {3: [borrowed[4]], 6: [""]}
+    assert {r.doc_id for r in near_duplicates.drop_near_duplicates(left).where("text <> ''").collect()} == {1, 2, 3}
+
+
 def test_mix_meets_targets(docs, empty):
     found = mixing.mix(docs, block_words=4).collect()
     assert {r.doc_id: r.size for r in found} == {r[0]: len(split(r[1])) for r in made_up_documents()}

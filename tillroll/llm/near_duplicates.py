@@ -114,6 +114,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
 
+def confirmed_pairs(docs: DataFrame, pairs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The pairs (a, b) of doc_ids whose documents share at least ``percent`` percent of their shingles."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _confirmed(pairs, _sets(docs, make_sieve(pairs.select(F.explode(F.array("a", "b")))), words), percent)
+
+
 def _still_split(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members, with their group, of buckets whose texts are in several groups."""
     grouped = members.join(groups, members["text_id"] == groups["node"], "left").select(

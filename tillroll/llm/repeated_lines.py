@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
+from tillroll.llm.near_duplicates import confirmed_pairs
 from tillroll.llm.postings import SLICE_BYTES, exchange, groups, packed, unpacked
 from tillroll.llm.sieve import make_sieve
 from tillroll.llm.text import IS_WORD, mix, running_sums, slices, span_hashes, texts
@@ -250,22 +251,41 @@ def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS
     )
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, most_percent: int = 50) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without lines that an earlier one holds, give or take ``edits``.
 
-    A document of which more than ``most_percent`` percent of the lines would go
-    is a copy rather than a text with borrowed lines; it is left whole, for
-    whole-document deduplication to settle.
+    Only a copy of one earlier document is left whole, for whole-document
+    deduplication to settle: most of its lines would go, and it shares
+    ``percent`` percent of its shingles of ``words`` words with what is left of
+    the document that holds most of them.  Other documents lose every repeated
+    line, and their text is empty if that is all they hold.
     """
+    elsewhere = ~F.col("kept") & (F.col("class_doc_id") != F.col("doc_id"))
     gone = (
         line_classes(docs, edits, min_chars)
         .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.collect_list(F.when(~F.col("kept"), F.col("line_no"))).alias("_gone"), F.count(F.lit(1)).alias("_n"))
-        .where((F.size("_gone") > 0) & (100 * F.size("_gone") <= most_percent * F.col("_n")))
-        .drop("_n")
+        .agg(
+            F.collect_list(F.when(~F.col("kept"), F.col("line_no"))).alias("_gone"),
+            F.count(F.lit(1)).alias("_n"),
+            F.mode(F.when(elsewhere, F.col("class_doc_id")), True).alias("_like"),
+        )
+        .where(F.size("_gone") > 0)
+        .checkpoint()
     )
+    alike = gone.where((2 * F.size("_gone") > F.col("_n")) & F.col("_like").isNotNull()).select(F.col("_like").alias("a"), F.col("_doc").alias("b"))
+    # A document that may be left whole itself is no measure for others.
+    alike = alike.join(alike.select(F.col("b").alias("a")), "a", "left_anti").checkpoint()
+    compared = docs.join(alike.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+    stripped = _without_lines(compared, gone.join(alike, gone["_doc"] == alike["b"], "left_anti"))
+    copies = confirmed_pairs(stripped, alike, words, percent).select("b").distinct()
+    return _without_lines(docs, gone.join(copies, gone["_doc"] == copies["b"], "left_anti"))
+
+
+def _without_lines(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents without the lines that ``gone`` (_doc, _gone) numbers."""
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    gone = gone.select("_doc", "_gone")
     return docs.join(gone, docs["doc_id"] == gone["_doc"], "left").withColumn("text", text).select(*docs.columns)
 
 
