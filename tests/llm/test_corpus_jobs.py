@@ -132,6 +132,14 @@ def test_lines_within_two_edits_form_classes(spark, empty):
     assert repeated_lines.line_classes(empty).count() == 0
 
 
+def test_links_of_lines_with_repeated_characters_match_brute_force(spark):
+    lines = {f"Item {i} {mark * n} {j}" for mark in ".-" for n in (20, 24, 25) for i in range(1, 4) for j in range(3, 6)}
+    lines = sorted(lines | {mark * n for mark in "=-" for n in range(20, 26)})
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: r.n_links for r in repeated_lines.line_classes(docs).collect()}
+    assert found == {i: sum(a != b and edit_distance(a, b) <= 2 for b in lines) for i, a in enumerate(lines)}
+
+
 def test_mostly_repeated_documents_lose_their_repeated_lines(spark):
     line = lambda d, i: " ".join(f"{w}{d}x{i}" for w in ENGLISH)
     first, second = ([line(d, i) for i in range(10)] for d in (1, 2))

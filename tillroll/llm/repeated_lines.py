@@ -126,9 +126,11 @@ def _candidates(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
         order = np.lexsort((owner, key))
         once = np.ones(len(order), bool)  # a line that many slices hold counts once per key
         once[1:] = (owner[order][1:] != owner[order][:-1]) | (key[order][1:] != key[order][:-1])
+        indexed = np.zeros(len(order), bool)
+        if len(order):  # of equal entries any may be the index entry: a line of one repeated character probes its own segments
+            indexed[order[once]] = np.logical_or.reduceat((code & is_index > 0)[order], np.flatnonzero(once))
         order = order[once]
         _, starts, lengths = groups(key[order])
-        indexed = code & is_index > 0
         pairs = [np.zeros((2, 0), np.int64)]
         for start, n in zip(starts[lengths > 1].tolist(), lengths[lengths > 1].tolist()):
             mine = order[start : start + n]
