@@ -235,6 +235,18 @@ def test_quality_and_toxicity_of_held_out_texts(spark, docs, empty):
     assert quality_scorer.score_quality(empty).count() == 0
 
 
+def test_rare_insults_count_whatever_the_sample(spark):
+    """Made-up labelled texts: one toxic text in twelve holds an invented insult of its own kind."""
+    word = lambda i: "good neighbour" if i % 2 == 0 else "zrugmolk vexbarn" if i % 24 == 1 else "blorfhead gnarfling"
+    rows = [(i, f"{prose(30)} {word(i)} {prose(30)}", i % 2) for i in range(480)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    new = spark.createDataFrame([(1000, f"{prose(30)} zrugmolk vexbarn {prose(9)}"), (1001, prose(40))], "doc_id long, text string")
+    for most in (6000, 4):
+        index = toxicity.fit(labelled.select("doc_id", "text"), labelled, most)
+        scores = {r.doc_id: r.score for r in toxicity.score_toxicity(new, index).collect()}
+        assert scores[1000] >= toxicity.THRESHOLD > scores[1001]
+
+
 def test_text_statistics(spark):
     rows = [(1, "a b c a b c\nx\nx\n\n#é 1!"), (2, None)]
     found = quality_rules.text_statistics(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()

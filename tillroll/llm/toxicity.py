@@ -1,16 +1,16 @@
 """Toxicity from the nearest labelled examples.
 
-Texts are compared by the exact TF-IDF cosine over a vocabulary of character
-sequences that tell the labels apart in the labelled documents (abusive word
-stems, mostly), so that a long text's ordinary words don't drown them.  The
-examples lie in an inverted index whose postings are cut into blocks of
-examples with each term's largest weight: a block whose best possible cosine is
-below the nearest found so far is skipped, without changing the result.  The
-neighbours vote by similarity; votes are weighted by how many labelled
-documents each example stands for, and the base rate counts as one more faint
-neighbour, which makes the score a calibrated share.
-
-Learning reads at most ``max_examples`` labelled documents, evenly from both
+Texts are compared by the TF-IDF cosine over a vocabulary of character sequences
+that tell the labels apart (abusive word stems, mostly), so that a long text's
+ordinary words don't drown them.  The vocabulary and its document frequencies
+are counted over all labelled documents, so a sequence that few of them hold is
+found too.  A block of texts is compared with all examples by one matrix
+product.  The neighbours vote by similarity; votes are weighted by how many
+labelled documents each example stands for.  One more faint neighbour votes with
+the toxic share of the labelled documents that hold the text's terms, and decides
+if no example has any of them.
+
+The examples are at most ``max_examples`` labelled documents, evenly from both
 labels by hash of doc_id; every document is scored on its whole text.
 
 Defined cases: a null or empty text, and one without any of the terms, scores
@@ -34,11 +34,11 @@ from tillroll.sources.tables import read_table
 
 GRAM = 5
 BITS = 20
-MAX_EXAMPLES = 4000
-MAX_TERMS = 1000
-MIN_ASSOCIATION = 25.0
+MAX_EXAMPLES = 6000
+MAX_TERMS = 2000
+MIN_ASSOCIATION = 12.0
 NEIGHBOURS = 15
-BLOCK = 1024
+BLOCK = 64  # texts scored at once
 THRESHOLD = 0.7
 # Lower case, with ASCII digits, marks and white space all read as one kind of gap.
 _FOLDED = LOWER.copy()
@@ -50,123 +50,117 @@ def _terms(text: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class ExampleIndex:
-    """Labelled examples as postings by term, cut into blocks of ``BLOCK`` examples."""
+class Vocabulary:
+    """The sequences that speak for toxicity, with what all labelled documents tell about them."""
 
     term_of: np.ndarray  # bucket -> term, -1 for the rest
     idf: np.ndarray
-    starts: np.ndarray  # (terms, blocks + 1): where each block's postings start
-    owners: np.ndarray  # example of each posting
-    weights: np.ndarray
-    highest: np.ndarray  # (terms, blocks)
-    doc_ids: np.ndarray
-    toxic: np.ndarray
-    stands_for: np.ndarray
-    base_rate: float
+    toxic_share: np.ndarray  # of the labelled documents that hold the term
 
-    def vector(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text's terms and their TF-IDF weights, scaled to length one."""
+    def vector(self, text: np.ndarray) -> np.ndarray:
+        """The text's TF-IDF weights, scaled to length one; all 0 without a term."""
         found = self.term_of[_terms(text)]
         counts = np.bincount(found[found >= 0], minlength=len(self.idf))
-        terms = np.flatnonzero(counts)
-        weights = (1 + np.log(counts[terms])) * self.idf[terms]
-        return terms, weights / max(1e-12, np.sqrt((weights**2).sum()))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples with the largest cosine, and the cosines; those without a common term never count."""
-        bounds = weights @ self.highest[terms]
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < cosines[-1]:
-                break
-            found = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                of = slice(self.starts[term, block], self.starts[term, block + 1])
-                found[self.owners[of] - block * BLOCK] += weight * self.weights[of]
-            hits = np.flatnonzero(found)
-            best, cosines = np.concatenate((best, hits + block * BLOCK)), np.concatenate((cosines, found[hits]))
-            order = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
-
-    def score(self, text: np.ndarray, k: int) -> tuple[float, list[int]]:
-        terms, weights = self.vector(text)
-        if not len(terms):
-            return self.base_rate, []
-        near, cosines = self.nearest(terms, weights, k)
-        votes = cosines**2 * self.stands_for[near]
-        faint = 0.05 * self.stands_for.min(initial=1.0)
-        share = (votes @ self.toxic[near] + faint * self.base_rate) / (votes.sum() + faint)
-        return float(share), self.doc_ids[near[:3]].tolist()
-
-
-def build_index(doc_ids: np.ndarray, toxic: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]], totals: dict) -> ExampleIndex:
-    """``counts``: each example's buckets and how often they occur; ``totals``: labelled documents by label."""
-    n = np.array([(toxic == 0).sum(), (toxic == 1).sum()])
-    seen = [np.bincount(np.concatenate([np.zeros(0, np.int64), *[b for (b, _), t in zip(counts, toxic) if t == label]]), minlength=1 << BITS) for label in (0, 1)]
-    # Chi-squared of holding the sequence against the label, for sequences on the toxic side.
-    pooled = (seen[0] + seen[1]) / max(1, n.sum())
-    gap = seen[1] / max(1, n[1]) - seen[0] / max(1, n[0])
-    spread = pooled * (1 - pooled) * (1 / np.maximum(n, 1)).sum()
-    strength = np.where((gap > 0) & (spread > 0), gap**2 / np.maximum(spread, 1e-12), 0)
-    chosen = np.argsort(-strength, kind="stable")[:MAX_TERMS]
-    chosen = chosen[strength[chosen] >= MIN_ASSOCIATION]
-    term_of = np.full(1 << BITS, -1, np.int32)
-    term_of[chosen] = np.arange(len(chosen))
-    idf = np.log((1 + n.sum()) / (1 + seen[0][chosen] + seen[1][chosen])) + 1
-
-    terms, owners, weights, empty = [], [], [], [0.0, 0.0]
-    stands_for = np.array([totals.get(0, 0) / max(1, n[0]), totals.get(1, 0) / max(1, n[1])])
-    for i, (buckets, times) in enumerate(counts):
-        held = term_of[buckets] >= 0
-        found = term_of[buckets[held]]
-        if not len(found):
-            empty[toxic[i]] += stands_for[toxic[i]]
-            continue
-        weight = (1 + np.log(times[held])) * idf[found]
-        terms.append(found), owners.append(np.full(len(found), i)), weights.append(weight / np.sqrt((weight**2).sum()))
-    terms, owners, weights = (np.concatenate([np.zeros(0, kind), *x]) for x, kind in ((terms, np.int64), (owners, np.int64), (weights, float)))
-    blocks = max(1, -(-len(toxic) // BLOCK))
-    place = terms * blocks + owners // BLOCK
-    order = np.lexsort((owners, place))
-    edges = np.searchsorted(place[order], np.arange(len(chosen) * blocks + 1))
-    highest = np.zeros(len(chosen) * blocks)
-    np.maximum.at(highest, place, weights)
-    starts = np.stack([edges[t * blocks : (t + 1) * blocks + 1] for t in range(len(chosen))]) if len(chosen) else np.zeros((0, blocks + 1), int)
-    return ExampleIndex(
-        term_of, idf, starts, owners[order], weights[order], highest.reshape(-1, blocks),
-        doc_ids, toxic.astype(float), stands_for[toxic], empty[1] / max(1e-9, sum(empty)),
-    )
+        weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * self.idf
+        return (weights / max(1e-12, np.sqrt((weights**2).sum()))).astype(np.float32)
+
 
+@dataclass(frozen=True)
+class ExampleIndex:
+    """Labelled examples as one column of term weights each."""
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vocabulary: Vocabulary
+    vectors: np.ndarray  # (terms, examples)
+    doc_ids: np.ndarray
+    toxic: np.ndarray
+    stands_for: np.ndarray
+    base_rate: float
+
+    def scores(self, block: list[np.ndarray], k: int) -> list[tuple[float, list[int]]]:
+        """Score and nearest examples of each text; examples without a common term never count."""
+        weights = np.stack([self.vocabulary.vector(t) for t in block])
+        out = [(self.base_rate, [])] * len(block)
+        known = np.flatnonzero(weights.any(1))
+        n = len(self.doc_ids)
+        if not len(known) or not n:
+            return out
+        # Cosines to six places, and the example's place to settle ties.
+        ranks = np.rint(weights[known] @ self.vectors * 1e6).astype(np.int64) * n + np.arange(n - 1, -1, -1)
+        best = -np.sort(-np.partition(ranks, max(0, n - k), axis=1)[:, -k:], axis=1)
+        faint = 0.05 * self.stands_for.min()
+        for i, row in zip(known.tolist(), best):
+            row = row[row >= n]
+            near, cosines = n - 1 - row % n, row // n / 1e6
+            votes = cosines**2 * self.stands_for[near]
+            prior = weights[i].astype(float) ** 2 @ self.vocabulary.toxic_share
+            out[i] = (float((votes @ self.toxic[near] + faint * prior) / (votes.sum() + faint)), self.doc_ids[near[:3]].tolist())
+        return out
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket, how many texts of either label hold it."""
+    seen = np.zeros((2, 1 << BITS), np.int64)
     for batch in batches:
-        found = [np.unique(_terms(t), return_counts=True) for t in texts(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"), batch.column("toxic"),
-                pa.array([b.astype("<u4").tobytes() for b, _ in found], pa.binary()),
-                pa.array([c.astype("<u4").tobytes() for _, c in found], pa.binary()),
-            ],
-            names=["doc_id", "toxic", "buckets", "times"],
-        )
+        for text, toxic in zip(texts(batch.column("text")), batch.column("toxic").to_pylist()):
+            seen[toxic, np.unique(_terms(text))] += 1
+    held = np.flatnonzero(seen.any(0))
+    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[0][held]), pa.array(seen[1][held])], names=["bucket", "clean", "toxic"])
+
+
+def learn_vocabulary(labelled: DataFrame, totals: dict[int, int]) -> Vocabulary:
+    """The terms most associated with toxic texts among all of ``labelled`` (text, toxic); ``totals``: its rows by label."""
+    n = [max(1, totals.get(label, 0)) for label in (0, 1)]
+    seen = labelled.select("text", "toxic").mapInArrow(_holders, "bucket long, clean long, toxic long")
+    seen = seen.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    # Chi-squared of holding the sequence against the label, both labels weighing the same.
+    clean, toxic = F.col("clean") / n[0], F.col("toxic") / n[1]
+    pooled = (clean + toxic) / 2
+    strength = (toxic - clean) ** 2 / (pooled * (1 - pooled) * (1 / n[0] + 1 / n[1]))
+    chosen = seen.where(toxic > clean).withColumn("strength", strength).where(F.col("strength") >= MIN_ASSOCIATION)
+    rows = chosen.orderBy(F.desc("strength"), "bucket").limit(MAX_TERMS).collect()
+    buckets, clean, toxic = (np.array([r[c] for r in rows], np.int64) for c in ("bucket", "clean", "toxic"))
+    term_of = np.full(1 << BITS, -1, np.int32)
+    term_of[buckets] = np.arange(len(rows))
+    return Vocabulary(term_of, np.log((1 + sum(totals.values())) / (1 + clean + toxic)) + 1, toxic / np.maximum(1, clean + toxic))
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
-    """Index a bounded, even sample of the labelled documents."""
-    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    totals = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    chosen = examples(known, "toxic", max_examples)
+    """Learn the terms from all labelled documents, and index a bounded, even sample of them."""
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    labelled = docs.select("doc_id", "text").join(known, "doc_id")
+    totals = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    vocabulary = learn_vocabulary(labelled, totals)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shared.value.vector(t) for t in texts(batch.column("text"))]
+            terms = [np.flatnonzero(v) for v in found]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"), batch.column("toxic"),
+                    pa.array([t.astype("<u4").tobytes() for t in terms], pa.binary()),
+                    pa.array([v[t].astype("<f4").tobytes() for v, t in zip(found, terms)], pa.binary()),
+                ],
+                names=["doc_id", "toxic", "terms", "weights"],
+            )
+
     rows = (
-        docs.join(F.broadcast(chosen), "doc_id")
-        .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"), "text")
-        .mapInArrow(_gram_counts, "doc_id long, toxic int, buckets binary, times binary")
+        docs.join(F.broadcast(examples(known, "toxic", max_examples)), "doc_id")
+        .select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text")
+        .mapInArrow(weigh, "doc_id long, toxic int, terms binary, weights binary")
         .toPandas()
         .sort_values("doc_id")
     )
-    ints = lambda raw: np.frombuffer(raw, "<u4").astype(np.int64)
-    counts = [(ints(b), ints(c)) for b, c in zip(rows["buckets"], rows["times"])]
-    return build_index(rows["doc_id"].to_numpy(np.int64), rows["toxic"].to_numpy(np.int64), counts, totals)
+    vectors = np.zeros((len(vocabulary.idf), len(rows)), np.float32)
+    for i, (terms, weights) in enumerate(zip(rows["terms"], rows["weights"])):
+        vectors[np.frombuffer(terms, "<u4"), i] = np.frombuffer(weights, "<f4")
+    toxic = rows["toxic"].to_numpy(np.int64)
+    stands_for = np.array([totals.get(label, 0) / max(1, (toxic == label).sum()) for label in (0, 1)])[toxic]
+    empty = stands_for * ~vectors.any(0)
+    return ExampleIndex(
+        vocabulary, vectors, rows["doc_id"].to_numpy(np.int64), toxic.astype(float), stands_for, float(empty @ toxic / max(1e-9, empty.sum()))
+    )
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -175,7 +169,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = NEIGH
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(t, neighbours) for t in texts(batch.column("text"))]
+            block = list(texts(batch.column("text")))
+            found = [x for i in range(0, len(block), BLOCK) for x in shared.value.scores(block[i : i + BLOCK], neighbours)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array([s for s, _ in found], pa.float64()),
