@@ -1,6 +1,7 @@
 """CSV text survives a round trip, and every file and part file counts."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from helpers import FLAT_SCHEMA, flat_row, write_tables
@@ -40,6 +41,14 @@ def test_zero_byte_file_is_reported_and_not_copied(spark):
     assert found["flat_sales.parquet"].matched
 
 
+def test_files_in_partition_folders_count(spark):
+    folder = write_tables(spark, {})
+    rows = spark.range(20).selectExpr("id", "id % 2 as _half", "id % 3 as third")
+    rows.write.partitionBy("_half", "third").parquet(f"{folder}/parts.parquet")
+    found = file_manifest(spark, folder).where("file_name = 'parts.parquet'").first()
+    assert found.size_bytes == sum(p.stat().st_size for p in Path(folder, "parts.parquet").rglob("part-*"))
+
+
 def test_stream_reads_every_part_file(spark, sf0001):
     folder = write_tables(spark, {})
     spark.read.parquet(f"{sf0001}/customer_master.parquet").write.parquet(f"{folder}/customer_master.parquet")

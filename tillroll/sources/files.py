@@ -114,11 +114,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
+def _data_files(system, folder) -> list:
+    """Status of every file below ``folder`` that Spark reads as data; hidden files and folders are left out."""
+    files = []
+    for entry in system.listStatus(folder):
+        name = entry.getPath().getName()
+        if name.startswith(".") or name.startswith("_") and "=" not in name:
+            continue
+        files += _data_files(system, entry.getPath()) if entry.isDirectory() else [entry]
+    return files
+
+
 def file_manifest(spark: SparkSession, path: str, suffix: str = ".parquet") -> DataFrame:
     """Name, size and modification time of each dataset in a folder, contents unread and empty files included.
 
-    A dataset stored as a folder of part files (``<name>.parquet/part-*``) counts as
-    one entry named after the folder, with the parts' total size and latest time.
+    A dataset stored as a folder of part files, at any depth (``<name>.parquet/key=value/part-*``),
+    counts as one entry named after the folder, with the parts' total size and latest time.
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -128,7 +139,7 @@ def file_manifest(spark: SparkSession, path: str, suffix: str = ".parquet") -> D
             continue
         files = [entry]
         if entry.isDirectory():
-            files = [f for f in system.listStatus(entry.getPath()) if not f.getPath().getName().startswith(("_", "."))]
+            files = _data_files(system, entry.getPath())
         latest = max((f.getModificationTime() for f in files), default=entry.getModificationTime())
         rows.append((entry.getPath().getName(), sum(f.getLen() for f in files), latest))
     found = spark.createDataFrame(rows, "file_name string, size_bytes long, at long")
