@@ -165,6 +165,15 @@ def test_mix_meets_targets(docs, empty):
     assert words == mixing.mix(docs).agg(F.sum("taken")).first()[0]
 
 
+def test_mix_and_near_duplicates_with_missing_and_repeated_ids(spark):
+    rows = [(None, prose(40), "a"), (None, prose(50), "a"), (1, prose(30), "a"), *[(2, "word " * 30, "b")] * 3]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").cache()
+    words = lambda found: found.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).collect()
+    assert sorted(words(mixing.mixed_documents(docs))) == sorted(mixing.mix(docs).groupBy("source").agg(F.sum("taken")).collect())
+    left = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 1, 2]
+
+
 def test_highest_quotients(spark):
     votes = {1: 53000.0, 2: 24000.0, 3: 23000.0}
     seats = spark.createDataFrame([(k, v, 7.0) for k, v in votes.items()], "id long, votes double, seats double")

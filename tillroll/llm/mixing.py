@@ -101,11 +101,17 @@ def mix(
     block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
     seed: int = 17,
+    with_rows: bool = False,
 ) -> DataFrame:
-    """doc_id, source, size, source_size, target and taken: the words the mix takes of each document."""
+    """doc_id, source, size, source_size, target and taken: the words the mix takes of each document.
+
+    ``with_rows`` adds ``row``, the document's own columns.
+    """
     checkpoint_root(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", size.alias("size")).checkpoint()
+    # Rows without a doc_id are spread by their text.
+    columns = ["doc_id", "source", size.alias("size"), F.coalesce("doc_id", F.xxhash64("text")).alias("_key")]
+    sized = docs.select(*columns).checkpoint()
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, max_repeats)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words)
@@ -113,11 +119,11 @@ def mix(
     quotas = quotas.withColumn("shards", F.ceil(F.greatest("source_size", F.lit(1)) / shard_words)).checkpoint()
 
     known = quotas.withColumnRenamed("source", "_source")
-    placed = sized.join(known, sized["source"].eqNullSafe(known["_source"])).withColumns({
-        "shard": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards")),
-        "_order": F.xxhash64("doc_id", F.lit(seed + 1)),
+    placed = lambda rows: rows.join(known, rows["source"].eqNullSafe(known["_source"])).withColumns({
+        "shard": F.pmod(F.xxhash64("_key", F.lit(seed)), F.col("shards")),
+        "_order": F.xxhash64("_key", F.lit(seed + 1)),
     })
-    shards = placed.groupBy(F.col("id").alias("source_no"), F.col("shard").alias("id")).agg(
+    shards = placed(sized).groupBy(F.col("id").alias("source_no"), F.col("shard").alias("id")).agg(
         F.sum("size").alias("words"), F.first("quota").alias("quota")
     )
     dealt = highest_quotients(shards, "words", "quota", ["source_no"], "taken_blocks").select(
@@ -129,7 +135,9 @@ def mix(
     )
     in_order = Window.partitionBy("id", "shard").orderBy("_order", "doc_id", "size")
     before = F.coalesce(F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    laid = placed.withColumn("_from", before)
+    # Texts are read again rather than kept in the checkpoint.
+    rows = docs.select(*columns, F.struct(*docs.columns).alias("row")) if with_rows else sized
+    laid = placed(rows).withColumn("_from", before)
     laid = laid.join(dealt, (laid["id"] == dealt["_no"]) & (laid["shard"] == dealt["_shard"]))
     laid = laid.withColumn("quota_here", F.least(F.col("taken_blocks"), F.col("held") * max_repeats).cast("long"))
     laid = laid.withColumns({
@@ -143,25 +151,23 @@ def mix(
         + _overlap(edge("first"), edge("least(first + part, held)"))
         + _overlap(F.lit(0), edge("greatest(first + part - held, 0)"))
     )
-    return laid.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    own = ["row"] if with_rows else []
+    return laid.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *own)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: a row for each time a text is taken, the last one cut after its last word taken.
 
-    A document taken more than once keeps its doc_id on every copy.  ``doc_id``
-    must be unique; rows without one are left out, since they can't be matched.
+    A document taken more than once keeps its doc_id on every copy.
     """
-    taken = mix(docs, **options).select(F.col("doc_id").alias("_id"), "size", "taken").where("taken > 0")
-    rest = F.col("taken") - F.col("_copy") * F.col("size")
+    taken = mix(docs, **options, with_rows=True).where("taken > 0").select(F.col("size").alias("_size"), F.col("taken").alias("_taken"), "row.*")
+    rest = F.col("_taken") - F.col("_copy") * F.col("_size")
     # Splitting off the first words leaves the remainder as the last part; a leading gap makes an empty first part.
     limit = (rest + 1 + F.when(F.col("text").rlike(f"^{GAP}"), 1).otherwise(0)).cast("int")
     remainder = F.element_at(F.split("text", F.lit(GAP), limit), -1)
     cut = F.rtrim(F.expr("left(text, length(text) - length(_rest))"))
-    copies = docs.join(taken, docs["doc_id"] == taken["_id"]).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.expr("(taken - 1) div size")))
-    )
-    text = F.when(rest >= F.col("size"), F.col("text")).otherwise(cut)
+    copies = taken.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.expr("(_taken - 1) div _size"))))
+    text = F.when(rest >= F.col("_size"), F.col("text")).otherwise(cut)
     return copies.withColumn("_rest", remainder).withColumn("text", text).select(*docs.columns)
 
 

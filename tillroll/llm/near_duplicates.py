@@ -193,9 +193,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that are near-duplicates of one with a smaller doc_id."""
+    """The documents without those that are near-duplicates of one with a smaller doc_id, and without repeated rows."""
     gone = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    left = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    twice = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_twice")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    if twice.isEmpty():
+        return left
+    same = left["doc_id"] == twice["_twice"]
+    return left.join(twice, same, "left_anti").unionByName(left.join(twice, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
