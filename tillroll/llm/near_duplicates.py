@@ -33,13 +33,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
 from tillroll.llm.sieve import Sieve, make_sieve
-from tillroll.llm.text import LOWER, mix, running_sums, span_hashes, texts, window_hashes, word_hashes
+from tillroll.llm.text import LOWER, mix, running_sums, slices, span_hashes, texts, window_hashes, word_hashes
 from tillroll.session import checkpoint_root
 from tillroll.sources.tables import read_table
 
 HASHES = 40
 ROWS = 4
 PARITY_BITS = 1024
+SLICE_BYTES = 2 << 20
 _FACTORS = np.random.default_rng(8).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -71,7 +72,7 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
 
 def _signatures(words: int, rows: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text", SLICE_BYTES):
             out = []
             for text in texts(batch.column("text")):
                 found = shingle_set(text, words)
@@ -96,9 +97,9 @@ def _sets(docs: DataFrame, wanted: Sieve, words: int) -> DataFrame:
     """(id, shingles) of the documents that pass the sieve."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.compute.is_valid(batch.column("doc_id")))
-            part = batch.filter(pa.array(wanted.passes(batch.column("doc_id").to_numpy())))
+        known = (batch.filter(pa.compute.is_valid(batch.column("doc_id"))) for batch in batches)
+        asked = (batch.filter(pa.array(wanted.passes(batch.column("doc_id").to_numpy()))) for batch in known)
+        for part in slices(asked, "text", SLICE_BYTES):
             found = [shingle_set(t, words).view(np.int64) for t in texts(part.column("text"))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["id", "shingles"])
 
