@@ -1,6 +1,7 @@
 """Change stream restarts and replays; files and tables that the jobs must write."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tillroll.plans import catalog, customers, exports, shop, shop_reports
 from tillroll.plans.customers import MASTER_COLUMNS, refresh
 from tillroll.sources.tables import read_table
 from tillroll.streaming import changes
+from tillroll.streaming.versions import bucket_folders
 
 
 def _sorted_rows(df):
@@ -41,16 +43,34 @@ def test_stream_resumes_after_stop_and_matches_batch_refresh(spark, sf001):
     assert _sorted_rows(final) == _sorted_rows(want)
 
 
-def test_replayed_micro_batch_writes_the_same_snapshot(spark, sf0001):
+def test_replayed_micro_batch_leaves_the_same_table(spark, sf0001):
     work = tempfile.mkdtemp(prefix="tillroll-replay-")
     table_dir = f"{work}/customers"
     changes.start_table(spark, read_table(spark, sf0001, "customer_master"), table_dir)
     rows = read_table(spark, sf0001, "customer_updates")
     changes.merge_micro_batch(spark, table_dir, rows, 0)
-    first = _sorted_rows(spark.read.parquet(f"{table_dir}/epoch=0"))
+    first = _sorted_rows(changes.current_table(spark, table_dir))
+    assert first == _sorted_rows(refresh(read_table(spark, sf0001, "customer_master"), rows))
     changes.merge_micro_batch(spark, table_dir, rows, 0)
-    assert _sorted_rows(spark.read.parquet(f"{table_dir}/epoch=0")) == first
     assert _sorted_rows(changes.current_table(spark, table_dir)) == first
+    # A crash after the files were written, but before they were published: the log has no entry for the micro-batch.
+    shutil.copytree(f"{table_dir}/epoch=0", f"{table_dir}/epoch=1")
+    changes.merge_micro_batch(spark, table_dir, rows, 1)
+    assert _sorted_rows(changes.current_table(spark, table_dir)) == first
+
+
+def test_micro_batch_rewrites_only_the_buckets_it_touches(spark, sf0001):
+    table_dir = tempfile.mkdtemp(prefix="tillroll-buckets-")
+    master = read_table(spark, sf0001, "customer_master")
+    changes.start_table(spark, master, table_dir)
+    before = bucket_folders(spark, table_dir)
+    files = {b: sorted(os.listdir(path)) for b, path in before.items()}
+    row = read_table(spark, sf0001, "customer_updates").limit(1)
+    changes.merge_micro_batch(spark, table_dir, row, 0)
+    after = bucket_folders(spark, table_dir)
+    assert len(before) > 10 and sum(after[b] != before[b] for b in after) == 1
+    assert all(sorted(os.listdir(path)) == files[b] for b, path in after.items() if path == before.get(b))
+    assert _sorted_rows(changes.current_table(spark, table_dir)) == _sorted_rows(refresh(master, row))
 
 
 def test_refresh_publishes_unique_keys_and_appends_audit(spark, sf0001):

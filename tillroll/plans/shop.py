@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import standardize_timestamp, text_changed
@@ -68,6 +68,18 @@ def annotate_orders(orders: DataFrame, kept_customers: DataFrame, as_of: str = A
     return o.withColumn("_broken", broken_rules(rules)).drop("_known")
 
 
+def line_value_rules() -> Column:
+    """The rules that a line's own values break."""
+    return broken_rules([
+        ("item_id not null", F.col("item_id").isNull()),
+        ("quantity not null", F.col("quantity").isNull()),
+        ("unit_price not null", F.col("unit_price").isNull()),
+        ("discount_percent not null", F.col("discount_percent").isNull()),
+        ("unit_price >= 0", F.col("unit_price") < 0),
+        ("discount_percent 0 to 100", ~F.col("discount_percent").between(0, 100)),
+    ])
+
+
 def annotate_lines(lines: DataFrame, kept_orders: DataFrame, kept_products: DataFrame) -> DataFrame:
     """Distinct lines joined to their kept order and product, with broken rules."""
     li = dedup_rows(lines)
@@ -77,20 +89,12 @@ def annotate_lines(lines: DataFrame, kept_orders: DataFrame, kept_products: Data
     li = li.join(orders, F.col("order_id") == F.col("_oid"), "left").join(
         products, F.col("product_id") == F.col("_pid"), "left"
     )
-    rules = [
-        ("item_id not null", F.col("item_id").isNull()),
-        ("order_id known", F.col("_oid").isNull()),
-        ("product_id known", F.col("_pid").isNull()),
-        ("quantity not null", F.col("quantity").isNull()),
-        ("unit_price not null", F.col("unit_price").isNull()),
-        ("discount_percent not null", F.col("discount_percent").isNull()),
-        ("unit_price >= 0", F.col("unit_price") < 0),
-        ("discount_percent 0 to 100", ~F.col("discount_percent").between(0, 100)),
-    ]
-    return li.withColumn("_broken", broken_rules(rules)).drop("_oid", "_pid")
+    parents = [("order_id known", F.col("_oid").isNull()), ("product_id known", F.col("_pid").isNull())]
+    return li.withColumn("_broken", F.concat(broken_rules(parents), line_value_rules())).drop("_oid", "_pid")
 
 
-def _kept(annotated: DataFrame) -> DataFrame:
+def kept_rows(annotated: DataFrame) -> DataFrame:
+    """The rows that break no rule."""
     return annotated.filter(F.size("_broken") == 0).drop("_broken")
 
 
@@ -121,10 +125,10 @@ class CleanShop:
 
 def clean_shop(raw: RawShop, as_of: str = AS_OF) -> CleanShop:
     """The clean shop, as a lazy plan over the raw tables."""
-    customers = _kept(annotate_customers(raw.customers))
-    products = _kept(annotate_products(raw.products))
-    orders = _kept(annotate_orders(raw.orders, customers, as_of))
-    lines = _kept(annotate_lines(raw.lines, orders, products))
+    customers = kept_rows(annotate_customers(raw.customers))
+    products = kept_rows(annotate_products(raw.products))
+    orders = kept_rows(annotate_orders(raw.orders, customers, as_of))
+    lines = kept_rows(annotate_lines(raw.lines, orders, products))
     lines = lines.withColumn("net", net_value(F.col("quantity"), F.col("unit_price"), F.col("discount_percent")))
     return CleanShop(customers, products, orders, lines)
 
@@ -238,7 +242,7 @@ def shop_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
         tally = staged.agg(F.count_if(F.size("_broken") == 0).alias("kept"), F.count_if(F.size("_broken") > 0).alias("bad"))
         with ThreadPoolExecutor(max_workers=4) as pool:
             jobs = [
-                pool.submit(sink_parquet, _kept(staged).select(*cols), f"{out}/{name}"),
+                pool.submit(sink_parquet, kept_rows(staged).select(*cols), f"{out}/{name}"),
                 pool.submit(sink_parquet, bad, f"{out}/quarantine/table_name={name}"),
                 pool.submit(tally.first),
                 pool.submit(source.count),

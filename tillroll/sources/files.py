@@ -114,6 +114,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
+def stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """The folder that a stream reads for a dataset, and a pattern for its files: streams take no single files."""
+    if is_folder(spark, path):
+        return path, None
+    folder, name = path.rsplit("/", 1)
+    return folder, name
+
+
 def _data_files(system, folder) -> list:
     """Status of every file below ``folder`` that Spark reads as data; hidden files and folders are left out."""
     files = []

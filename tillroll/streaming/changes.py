@@ -6,76 +6,55 @@ arriving row unless it already holds a row from a higher change batch, so late
 rows from lower batches never overwrite newer ones and the order of arrival
 does not matter.
 
-The table is kept as one snapshot folder per micro-batch plus a commit log.
-Micro-batch ``n`` always starts from the newest snapshot committed before
-``n``, so re-running it after a failure rewrites the same snapshot; the stream's
-checkpoint makes a restart resume after the last committed micro-batch.
+The table is kept in buckets of customer ids (``tillroll.streaming.versions``).  A
+micro-batch reads and rewrites only the buckets that its rows fall into; the
+files of all others stay as they are.  The stream's checkpoint makes a restart
+resume after the last committed micro-batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from tillroll.plans.customers import MASTER_COLUMNS, clean_master
 from tillroll.session import new_output_dir
-from tillroll.sources.files import is_folder
+from tillroll.sources.files import stream_folder
 from tillroll.sources.tables import read_table, table_path
+from tillroll.streaming.versions import is_published, publish, read_version, touched_buckets
 
 BATCH = "batch_id"
-_LOG = "_commits"
-
-
-def _log_path(table_dir: str) -> str:
-    return f"{table_dir}/{_LOG}"
-
-
-def _commits(spark: SparkSession, table_dir: str) -> DataFrame:
-    schema = "epoch long, path string"
-    try:
-        return spark.read.schema(schema).parquet(_log_path(table_dir))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _snapshot_before(spark: SparkSession, table_dir: str, epoch: int) -> str:
-    """Path of the newest snapshot committed before micro-batch ``epoch``."""
-    row = _commits(spark, table_dir).filter(F.col("epoch") < epoch).orderBy(F.col("epoch").desc()).limit(1).collect()
-    return row[0]["path"]
+KEY = ["customer_id"]
+_SCHEMA = "customer_id long, name string, email string, city string, status string, updated_at date, batch_id int"
+_COLUMNS = MASTER_COLUMNS + [BATCH]
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The published customer table: the newest committed snapshot, without batch numbers."""
-    return spark.read.parquet(_snapshot_before(spark, table_dir, 2**62)).select(*MASTER_COLUMNS)
+    """The published customer table, without batch numbers."""
+    return read_version(spark, table_dir, _SCHEMA).select(*MASTER_COLUMNS)
 
 
 def start_table(spark: SparkSession, master: DataFrame, table_dir: str) -> None:
-    """Publish the cleaned master as the first snapshot (batch number 0), once."""
-    if _commits(spark, table_dir).limit(1).count():
-        return
-    path = f"{table_dir}/epoch=-1"
-    clean_master(master).withColumn(BATCH, F.lit(0).cast(IntegerType())).write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(-1, path)], "epoch long, path string").write.mode("append").parquet(_log_path(table_dir))
+    """Publish the cleaned master (batch number 0), once."""
+    if not is_published(spark, table_dir):
+        publish(clean_master(master).withColumn(BATCH, F.lit(0)), table_dir, KEY, -1)
 
 
 def merge_micro_batch(spark: SparkSession, table_dir: str, rows: DataFrame, epoch: int) -> None:
-    """Merge one micro-batch of change rows and commit it as snapshot ``epoch``.
+    """Merge one micro-batch of change rows into the buckets that it touches.
 
-    Idempotent: the result depends only on the previous committed snapshot and
-    the rows, so a replay of the same micro-batch writes the same snapshot.
+    Idempotent: the result depends only on the rows and on what was published
+    before micro-batch ``epoch``.
     """
-    base = spark.read.parquet(_snapshot_before(spark, table_dir, epoch))
-    cols = MASTER_COLUMNS + [BATCH]
-    both = base.select(*cols).unionByName(rows.select(*cols))
-    winner = F.max_by(F.struct(*cols), F.struct(F.col(BATCH), *[F.col(c) for c in MASTER_COLUMNS]))
-    merged = both.groupBy("customer_id").agg(winner.alias("_row")).select("_row.*")
-    path = f"{table_dir}/epoch={epoch}"
-    merged.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(epoch, path)], "epoch long, path string").write.mode("append").parquet(_log_path(table_dir))
+    if is_published(spark, table_dir, epoch):
+        return
+    rows = rows.select(*_COLUMNS).persist()
+    if touched := touched_buckets(rows, KEY):
+        both = read_version(spark, table_dir, _SCHEMA, epoch, touched).unionByName(rows)
+        winner = F.max_by(F.struct(*_COLUMNS), F.struct(BATCH, *MASTER_COLUMNS))
+        publish(both.groupBy(*KEY).agg(winner.alias("_row")).select("_row.*"), table_dir, KEY, epoch)
+    rows.unpersist()
 
 
 def run_change_stream(
@@ -116,8 +95,6 @@ def changes_stream_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     table_dir = f"{out}/customers"
     start_table(spark, read_table(spark, data_dir, "customer_master"), table_dir)
     updates = read_table(spark, data_dir, "customer_updates")
-    # A stream reads folders: the table's own, or the data folder's one file of that name.
-    source = table_path(data_dir, "customer_updates")
-    folder, glob = (source, None) if is_folder(spark, source) else source.rsplit("/", 1)
+    folder, glob = stream_folder(spark, table_path(data_dir, "customer_updates"))
     run_change_stream(spark, folder, updates.schema, table_dir, f"{out}/checkpoint", path_glob=glob)
     return current_table(spark, table_dir)
