@@ -28,6 +28,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 6) + 0.0
+    if isinstance(v, list):
+        return tuple(v)
     if hasattr(v, "quantize"):
         return round(float(v), 6) + 0.0
     return v

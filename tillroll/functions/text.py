@@ -20,13 +20,18 @@ def title_case(c: Column) -> Column:
     """Trim white space, then capitalise the first letter of every run of letters.
 
     Digits, spaces and punctuation are kept, so ``two-way t-bar (3-pack) 4k``
-    becomes ``Two-Way T-Bar (3-Pack) 4K``.  NULL stays NULL.
+    becomes ``Two-Way T-Bar (3-Pack) 4K``.  NULL stays NULL.  Letters whose other
+    case takes several characters, such as ``ß``, keep to one character, so that
+    applying the rule again changes nothing.
     """
     runs = F.regexp_extract_all(trim_space(c), F.lit(_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))).otherwise(r),
-    )
+
+    def capitalised(run: Column) -> Column:
+        first = F.substring(run, 1, 1)
+        rest = F.lower(F.translate(F.substring(run, 2, 1 << 30), "İ", "i"))
+        return F.concat(F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first), rest)
+
+    cased = F.transform(runs, lambda r: F.when(r.rlike(r"^\p{L}"), capitalised(r)).otherwise(r))
     return F.when(c.isNotNull(), F.array_join(cased, ""))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import money
 from tillroll.functions.text import parse_price_text
 from tillroll.operators.cleaning import fill_text
+from tillroll.operators.relational import tail_rows
 from tillroll.session import new_output_dir
 from tillroll.sources.files import sink_csv
 from tillroll.sources.tables import read_table
@@ -51,6 +52,11 @@ def catalog_top_rated(spark: SparkSession, data_dir: str, floor: float = 4) -> D
     return catalog.filter(F.col("rating") > floor).select("product_id", "title", "rating", "ratings_count", "final_price")
 
 
+def catalog_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The last ``n`` listings by product id, as stored."""
+    return tail_rows(read_table(spark, data_dir, "catalog_listings"), n, ["product_id"])
+
+
 def star_votes(c: Column, level: int) -> Column:
     """Votes for one star level in JSON such as ``[{"5": 12}, {"4": 3}]``; text of any other form has none."""
     found = F.regexp_extract_all(c, F.lit(_VOTE.replace("[1-5]", str(level))), 2)

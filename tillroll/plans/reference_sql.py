@@ -31,7 +31,9 @@ _MODULES = (
     "tillroll.plans.catalog",
     "tillroll.plans.profiles",
     "tillroll.plans.exports",
+    "tillroll.plans.baskets",
     "tillroll.streaming.changes",
+    "tillroll.streaming.live_revenue",
 )
 
 
