@@ -1,10 +1,23 @@
 """A key holding a third of all rows is spread over many tasks, and results stay whole."""
 
-from pyspark import StorageLevel
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import ordering
+from tillroll.operators.relational import with_group_totals
+
+
+@pytest.fixture(autouse=True)
+def separate_partitions(spark):
+    """These tables are small: without this, few tasks would take all their partitions or files."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24", "spark.sql.files.maxPartitionBytes": "16k"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 def _skewed(spark, n=30_000):
@@ -18,7 +31,7 @@ def _skewed(spark, n=30_000):
 
 def test_hot_group_is_split_across_range_partitions(spark):
     df = _skewed(spark)
-    tagged = ordering._tagged(df.persist(StorageLevel.MEMORY_AND_DISK), [F.col("customer_id"), F.col("amount"), F.col("id")])
+    tagged = ordering._written(ordering._laid_out(df, [F.col("customer_id"), F.col("amount"), F.col("id")]))
     parts = tagged.filter(F.col("customer_id") == "hot").select(F.shiftright("_mono", 33).alias("p")).distinct().count()
     assert parts >= 3
     biggest = tagged.groupBy(F.shiftright("_mono", 33)).count().agg(F.max("count")).first()[0]
@@ -46,6 +59,22 @@ def test_final_tasks_hold_little_of_a_hot_group(spark):
         ranked = ordering.rank_by(df, F.col("customer_id"), "customer_id", [F.col("id")], "n")
         for result in (numbered, ranked):
             hot = result.where("customer_id = 'hot'").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-            assert hot <= 6_000  # of 10,000
+            assert hot <= 2_500  # of 10,000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_groups_get_their_totals_without_gathering_a_hot_one(spark):
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = _skewed(spark).withColumn("customer_id", F.when(F.col("id") != 5, F.col("customer_id"))).repartition(8)
+        joined = with_group_totals(df, ["customer_id"], {"total": F.sum("amount"), "orders": F.count("*")})
+        window = Window.partitionBy("customer_id")
+        want = df.select("*", F.sum("amount").over(window).alias("total"), F.count("*").over(window).alias("orders"))
+        assert joined.count() == df.count() and joined.exceptAll(want).count() == 0
+        hot = joined.where("customer_id = 'hot'").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert hot <= 2_500  # of 10,000
     finally:
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +52,30 @@ def mask_and_default(df: DataFrame, col: str, condition: Column, default=None) -
     return df.withColumn(col, masked if default is None else F.coalesce(masked, F.lit(default)))
 
 
+def with_group_totals(df: DataFrame, keys: Sequence[str], totals: dict[str, Column], hot_share: int = 1000) -> DataFrame:
+    """Add each group's totals to all its rows, wherever they lie.
+
+    A group that holds more than one in ``hot_share`` rows is not gathered: there
+    are at most ``hot_share`` such groups, so their totals go to every task.  The
+    rest is joined by key.  NULL keys form a group.
+    """
+    per_group = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *[total.alias(name) for name, total in totals.items()])
+    is_hot = F.col("_rows") * hot_share > per_group.select(F.sum("_rows")).scalar()
+
+    def named(groups: DataFrame, prefix: str) -> tuple[DataFrame, Column]:
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(prefix + k)) for k in keys])
+        return groups.select([F.col(c).alias(prefix + c) for c in groups.columns]), same
+
+    hot, in_hot = named(per_group.where(is_hot), "_h_")
+    others, in_other = named(per_group.where(~is_hot), "_o_")
+    # Rows of hot groups have their totals by now: a number of their own spreads them over the second join.
+    alone = F.when(F.col("_h__rows").isNotNull(), F.monotonically_increasing_id() + 1).otherwise(0)
+    marked = df.join(F.broadcast(hot), in_hot, "left").withColumn("_alone", alone)
+    # Always 0, as counts are positive; a literal would be dropped from the join's keys.
+    joined = marked.join(others.withColumn("_none", F.least("_o__rows", F.lit(0))), in_other & (F.col("_alone") == F.col("_none")), "left")
+    return joined.select(*df.columns, *[F.coalesce("_h_" + name, "_o_" + name).alias(name) for name in totals])
+
+
 def head_rows(df: DataFrame, n: int, order: Sequence) -> DataFrame:
     """The first n rows in ``order`` (end it with a unique key for a stable cut)."""
     return df.orderBy(*order).limit(n)

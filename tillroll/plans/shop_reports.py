@@ -20,6 +20,7 @@ from tillroll.functions.dates import month_index, month_text, wall_seconds_betwe
 from tillroll.functions.money import percent_text, r2, ratio, signed_percent_text
 from tillroll.operators.constraints import delete_restricted, delete_with_dependents
 from tillroll.operators.ordering import SEQ, dense_rank_within, lag_within, ntile_by, ntiles_by, with_running_sum
+from tillroll.operators.relational import with_group_totals
 from tillroll.plans.shop import AS_OF, CUSTOMER_COLUMNS, LINE_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, facts, read_clean_shop
 from tillroll.session import new_output_dir
 from tillroll.sources.files import sink_parquet
@@ -171,10 +172,7 @@ def lag_analysis(spark: SparkSession, data_dir: str, risk_days: float = 30) -> D
     lagged = lag_within(orders, ["customer_id"], [F.col("order_ts"), F.col("order_id")], {"order_ts": "previous_order_date"})
     secs = wall_seconds_between(F.col("previous_order_date"), F.col("order_ts"))
     gaps = lagged.withColumn("_gap", F.round(ratio(secs, F.lit(86400)), 2))
-    means = gaps.groupBy(F.col("customer_id").alias("_cid")).agg(
-        F.sum("_gap").alias("_gap_sum"), F.count("_gap").alias("_gaps")
-    )
-    joined = gaps.join(means, F.col("customer_id") == F.col("_cid"))
+    joined = with_group_totals(gaps, ["customer_id"], {"_gap_sum": F.sum("_gap"), "_gaps": F.count("_gap")})
     at_risk = (F.col("_gaps") > 0) & (F.col("_gap_sum") > F.lit(risk_days) * F.col("_gaps"))
     return joined.select(
         "customer_id",
@@ -271,9 +269,8 @@ def cumulative_dist(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     value = _customer_value(_facts(spark, data_dir))
     running = with_running_sum(value, [F.col("_value").desc(), F.col("customer_id")], "_value", "_run")
-    tie_end = running.groupBy(F.col("_value").alias("_tv")).agg(F.max_by("_run", SEQ).alias("_cum"))
     total = running.select(F.max_by("_run", SEQ)).scalar()
-    joined = running.join(tie_end, F.col("_value") == F.col("_tv"))
+    joined = with_group_totals(running, ["_value"], {"_cum": F.max_by("_run", SEQ)})
     pct = F.round(ratio(F.col("_cum") * 100, total, 2), 2)
     return joined.select(
         "customer_id",
