@@ -210,6 +210,26 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest_vectors.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_in_many_lists(spark):
+    random_ = np.random.default_rng(1)
+    centres = random_.normal(size=(40, 16)) * 2
+    vectors = centres[random_.integers(0, 40, 6000)] + random_.normal(size=(6000, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    repeats = [(0, rows[0][1]), (0, [9.0] * 16), (60, rows[60][1])]  # of different vectors with one id the smallest stays
+    table = spark.createDataFrame(rows + repeats, "vec_id long, embedding array<double>").repartition(5)
+    vectors[0] = min(rows[0][1], [9.0] * 16)
+    found = {}
+    for r in nearest_vectors.nearest_vectors(table, F.col("id") % 60 == 0).collect():
+        found.setdefault(r.query_id, {})[r.vec_id] = r.score
+    right = 0
+    for q in range(0, 6000, 60):
+        scores = (vectors * vectors[q]).sum(1)
+        scores[q] = -np.inf
+        assert len(found[q]) == 20 and all(scores[i] == s for i, s in found[q].items())
+        right += len(found[q].keys() & set(np.argsort(-scores)[:20].tolist()))
+    assert right >= 0.95 * 20 * 100
+
+
 def test_languages_of_held_out_texts(docs, empty):
     model = language_id.fit(docs.where("doc_id % 2 = 0"))
     found = {r.doc_id: r for r in language_id.predict(docs, model).collect()}

@@ -5,8 +5,9 @@ centroids promise most.  Within a list, vectors are rotated by a random
 orthogonal matrix and read in blocks of dimensions: after each block, the
 distance so far, scaled up to all dimensions, is tested against the distance
 that the query's current k-th neighbour allows, and candidates that fail are
-abandoned.  Scores of the survivors are computed exactly, on the original
-vectors.  The inner product becomes a distance through
+abandoned.  A query first scans its best list; the k-th score found there goes
+along to its other lists, which return better vectors only.  Scores of the
+survivors are computed exactly, on the original vectors.  The inner product becomes a distance through
 |q - v|^2 = |q|^2 + |v|^2 - 2 q.v, so vectors of any length compare rightly.
 
 Centroids and the number of lists to scan are fitted on at most ``max_sample``
@@ -17,8 +18,9 @@ holds a third of the table is spread over many tasks.
 
 Defined cases: vectors that are null, all zero, of another length than most, or
 that hold a null or non-finite number take no part, as queries or candidates;
-ties go to the smaller vec_id; a row never finds its own vec_id; an empty table
-gives no rows; other columns are ignored.
+ties go to the smaller vec_id; a row never finds its own vec_id; of rows that share
+a vec_id only the smallest vector takes part; an empty table gives no rows; other
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -55,11 +57,11 @@ class Lists:
         """The list of each vector: the nearest centroid."""
         return np.argmax(vectors @ self.centroids.T - (self.centroids**2).sum(1) / 2, axis=1)
 
-    def for_queries(self, queries: np.ndarray, least: int) -> list[np.ndarray]:
-        """The lists that each query scans, at least ``least`` vectors in all if there are as many."""
+    def for_queries(self, queries: np.ndarray, least: int, later: bool) -> list[np.ndarray]:
+        """The lists that each query scans first, which hold ``least`` vectors if there are as many, or those it scans later."""
         order = np.argsort(-(queries @ self.centroids.T), axis=1, kind="stable")
-        enough = (np.cumsum(self.sizes[order], axis=1) < least).sum(1) + 1
-        return [o[: max(self.scanned, n)] for o, n in zip(order, enough.tolist())]
+        enough = ((np.cumsum(self.sizes[order], axis=1) < least).sum(1) + 1).tolist()
+        return [o[n : self.scanned] if later else o[:n] for o, n in zip(order, enough)]
 
 
 def fit_lists(sample: np.ndarray, total: int, recall: float, k: int, rounds: int = 10) -> Lists:
@@ -113,18 +115,22 @@ class Scanner:
             rows, so_far = rows[alive], so_far[alive]
         return rows
 
-    def nearest(self, query_id: int, query: np.ndarray, turned: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the k best found, best first, ties by id."""
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
+    def nearest(
+        self, query_id: int, query: np.ndarray, turned: np.ndarray, k: int, bound: float, ids: np.ndarray, scores: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and exact scores of the k best, best first, ties by id, of those given and those here from ``bound`` on."""
         square = query @ query
         for first in range(0, len(self.ids), CHUNK):
             rows = np.arange(first, min(first + CHUNK, len(self.ids)))
             rows = rows[self.ids[rows] != query_id]
             if len(ids) == k:
-                rows = self._survivors(rows, turned, square - 2 * scores[-1] + 1e-9)
+                bound = max(bound, scores[-1])
+            if bound > -np.inf:
+                rows = self._survivors(rows, turned, square - 2 * bound + 1e-9)
             # Summed row by row, so that equal vectors get equal scores.
-            ids = np.concatenate((ids, self.ids[rows]))
-            scores = np.concatenate((scores, (self.vectors[rows] * query).sum(1)))
+            exact = (self.vectors[rows] * query).sum(1)
+            good = exact >= bound
+            ids, scores = np.concatenate((ids, self.ids[rows[good]])), np.concatenate((scores, exact[good]))
             order = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[order], scores[order]
         return ids, scores
@@ -144,7 +150,12 @@ def usable_vectors(table: DataFrame) -> DataFrame:
         F.col("vec_id").cast("long").alias("id"), v.alias("v")
     )
     usual = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("v") == (usual["n"] if usual else 0))
+    rows = rows.where(F.size("v") == (usual["n"] if usual else 0))
+    repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id").checkpoint()
+    if repeated.isEmpty():
+        return rows
+    smallest = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("v").alias("v"))
+    return rows.join(repeated, "id", "left_anti").unionByName(smallest)
 
 
 def nearest_vectors(table: DataFrame, is_query: Column, k: int = NEIGHBOURS, recall: float = 0.98) -> DataFrame:
@@ -174,50 +185,63 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = NEIGHBOURS, rec
     shards = np.maximum(1, -(-sizes // SHARD_ROWS))
     first_shard = np.cumsum(shards) - shards
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            scanned = lists.for_queries(_matrix(batch.column("v")), k + 1)
-            asked = [np.concatenate([first_shard[x] + np.arange(shards[x]) for x in found]) for found in scanned]
-            rows = pa.array(np.repeat(np.arange(len(asked)), [len(a) for a in asked]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(asked).astype(np.int32)), pa.array(np.ones(len(rows), bool)),
-                 batch.column("id").take(rows), batch.column("v").take(rows)],
-                names=["shard", "asks", "id", "v"],
-            )
+    def ask(later: bool):
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                scanned = lists.for_queries(_matrix(batch.column("v")), k + 1, later)
+                asked = [[s for x in found for s in range(first_shard[x], first_shard[x] + shards[x])] for found in scanned]
+                rows = pa.array(np.repeat(np.arange(len(asked)), [len(a) for a in asked]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([s for a in asked for s in a], pa.int32()), *(batch.column(c).take(rows) for c in ("bound", "id", "v"))],
+                    names=["shard", "bound", "id", "v"],
+                )
+
+        return send
 
     numbers = lambda values: F.array(*[F.lit(int(x)) for x in values])
     place = F.element_at(numbers(first_shard), F.col("list") + 1) + F.pmod(
         F.xxhash64("id"), F.element_at(numbers(shards), F.col("list") + 1)
     )
-    held = listed.select(place.cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "v")
-    asked = listed.where(is_query).select("id", "v").mapInArrow(ask, "shard int, asks boolean, id long, v array<double>")
+    held = listed.select(place.cast("int").alias("shard"), F.lit(None).cast("double").alias("bound"), "id", "v")
     turn = rotation(lists.centroids.shape[1])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=pa.schema(
-            [("shard", pa.int32()), ("asks", pa.bool_()), ("id", pa.int64()), ("v", pa.list_(pa.float64()))]
+            [("shard", pa.int32()), ("bound", pa.float64()), ("id", pa.int64()), ("v", pa.list_(pa.float64()))]
         ))
-        shard, asks, ids = (table[c].to_numpy() for c in ("shard", "asks", "id"))
+        asks = pa.compute.is_valid(table["bound"]).to_numpy()
+        shard, bound, ids = (table[c].to_numpy() for c in ("shard", "bound", "id"))
         vectors = _matrix(table["v"]) if len(ids) else np.zeros((0, 1))
+        # What a query has found in one shard of this task narrows its search in the next.
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for one in np.unique(shard[asks]):
             here = shard == one
             if not (here & ~asks).any():
                 continue
             scanner = Scanner(ids[here & ~asks], vectors[here & ~asks], turn)
-            queries = np.flatnonzero(here & asks)
-            found = [scanner.nearest(ids[q], vectors[q], vectors[q] @ turn, k) for q in queries]
+            for q in np.flatnonzero(here & asks):
+                so_far = best.get(ids[q], (np.zeros(0, np.int64), np.zeros(0)))
+                best[ids[q]] = scanner.nearest(ids[q], vectors[q], vectors[q] @ turn, k, bound[q], *so_far)
+        for query_id, (found, scores) in best.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids[queries], [len(i) for i, _ in found])), pa.array(np.concatenate([i for i, _ in found])),
-                 pa.array(np.concatenate([s for _, s in found]))],
-                names=["query_id", "vec_id", "score"],
+                [pa.array(np.full(len(found), query_id)), pa.array(found), pa.array(scores)], names=["query_id", "vec_id", "score"]
             )
 
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = held.unionByName(asked).repartitionById(partitions, "shard").mapInArrow(scan, result)
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+
+    def search(queries: DataFrame, later: bool) -> DataFrame:
+        asked = queries.mapInArrow(ask(later), "shard int, bound double, id long, v array<double>")
+        return held.unionByName(asked).repartitionById(partitions, "shard").mapInArrow(scan, result)
+
+    queries = listed.where(is_query).select("id", "v", F.lit(float("-inf")).alias("bound"))
+    first = search(queries, later=False).withColumn("rank", rank).where(F.col("rank") <= k).checkpoint()
+    bounds = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("_bound"))
+    narrowed = queries.join(bounds, "id", "left").select("id", "v", F.coalesce("_bound", "bound").alias("bound"))
+    found = first.drop("rank").unionByName(search(narrowed, later=True))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
