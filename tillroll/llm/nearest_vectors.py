@@ -40,7 +40,7 @@ NEIGHBOURS = 20
 MAX_SAMPLE = 20_000
 MAX_LISTS = 1024
 SHARD_ROWS = 8192
-CHUNK = 1024
+TOGETHER = 64
 STEP = 16
 CONFIDENCE = 3.0
 
@@ -101,39 +101,43 @@ class Scanner:
         self.ids, self.vectors = ids[order], vectors[order]
         turned = self.vectors @ turn
         self.blocks = [np.ascontiguousarray(turned[:, i : i + STEP]) for i in range(0, turned.shape[1], STEP)]
+        self.block_squares = [(block**2).sum(1) for block in self.blocks]
         self.squares = (self.vectors**2).sum(1)
 
-    def _survivors(self, rows: np.ndarray, query: np.ndarray, bound: float) -> np.ndarray:
-        """Rows whose squared distance less |v|^2 may still be below ``bound``."""
-        so_far, seen, dimensions = np.zeros(len(rows)), 0, len(query)
-        for block in self.blocks[:-1]:
-            part = query[seen : seen + STEP]
-            so_far += ((block[rows] - part) ** 2).sum(1)
+    def survivors(self, turned: np.ndarray, squares: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Which vectors may still score ``bounds`` or more for each (rotated) query: one row of flags per query.
+
+        Vectors that all these queries have abandoned are not read further.
+        """
+        rows = np.arange(len(self.ids))
+        so_far, alive = np.zeros((len(turned), len(rows))), np.ones((len(turned), len(rows)), bool)
+        allowed, seen, dimensions = (squares - 2 * bounds + 1e-9)[:, None], 0, turned.shape[1]
+        for block, block_squares in zip(self.blocks[:-1], self.block_squares):
+            part = turned[:, seen : seen + STEP]
+            so_far += block_squares[rows] - 2 * (part @ block[rows].T) + (part**2).sum(1)[:, None]
             seen += STEP
-            least = so_far * (dimensions / seen) / (1 + CONFIDENCE / np.sqrt(seen)) ** 2
-            alive = np.maximum(least, so_far) - self.squares[rows] <= bound
-            rows, so_far = rows[alive], so_far[alive]
-        return rows
+            least = max(1.0, dimensions / seen / (1 + CONFIDENCE / np.sqrt(seen)) ** 2) * so_far
+            alive &= least - self.squares[rows] <= allowed
+            wanted = alive.any(axis=0)
+            if wanted.mean() < 0.7:
+                rows, so_far, alive = rows[wanted], so_far[:, wanted], alive[:, wanted]
+        flags = np.zeros((len(turned), len(self.ids)), bool)
+        flags[:, rows] = alive
+        return flags
 
     def nearest(
-        self, query_id: int, query: np.ndarray, turned: np.ndarray, k: int, bound: float, ids: np.ndarray, scores: np.ndarray
+        self, query_id: int, query: np.ndarray, rows: np.ndarray, k: int, bound: float, ids: np.ndarray, scores: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the k best, best first, ties by id, of those given and those here from ``bound`` on."""
-        square = query @ query
-        for first in range(0, len(self.ids), CHUNK):
-            rows = np.arange(first, min(first + CHUNK, len(self.ids)))
-            rows = rows[self.ids[rows] != query_id]
-            if len(ids) == k:
-                bound = max(bound, scores[-1])
-            if bound > -np.inf:
-                rows = self._survivors(rows, turned, square - 2 * bound + 1e-9)
-            # Summed row by row, so that equal vectors get equal scores.
-            exact = (self.vectors[rows] * query).sum(1)
-            good = exact >= bound
-            ids, scores = np.concatenate((ids, self.ids[rows[good]])), np.concatenate((scores, exact[good]))
-            order = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[order], scores[order]
-        return ids, scores
+        """Ids and exact scores of the k best, best first, ties by id, of those given and those in ``rows`` from ``bound`` on."""
+        rows = rows[self.ids[rows] != query_id]
+        # Summed row by row, so that equal vectors get equal scores.
+        exact = (self.vectors[rows] * query).sum(1)
+        good = exact >= bound
+        if not good.any():
+            return ids, scores
+        ids, scores = np.concatenate((ids, self.ids[rows[good]])), np.concatenate((scores, exact[good]))
+        order = np.lexsort((ids, -scores))[:k]
+        return ids[order], scores[order]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -221,9 +225,13 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = NEIGHBOURS, rec
             if not (here & ~asks).any():
                 continue
             scanner = Scanner(ids[here & ~asks], vectors[here & ~asks], turn)
-            for q in np.flatnonzero(here & asks):
-                so_far = best.get(ids[q], (np.zeros(0, np.int64), np.zeros(0)))
-                best[ids[q]] = scanner.nearest(ids[q], vectors[q], vectors[q] @ turn, k, bound[q], *so_far)
+            queries = np.flatnonzero(here & asks)
+            for some in (queries[i : i + TOGETHER] for i in range(0, len(queries), TOGETHER)):
+                so_far = [best.get(ids[q], (np.zeros(0, np.int64), np.zeros(0))) for q in some]
+                least = np.array([max(bound[q], scores[-1]) if len(scores) == k else bound[q] for q, (_, scores) in zip(some, so_far)])
+                alive = scanner.survivors(vectors[some] @ turn, (vectors[some] ** 2).sum(1), least)
+                for q, flags, at_least, held in zip(some, alive, least, so_far):
+                    best[ids[q]] = scanner.nearest(ids[q], vectors[q], np.flatnonzero(flags), k, at_least, *held)
         for query_id, (found, scores) in best.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(found), query_id)), pa.array(found), pa.array(scores)], names=["query_id", "vec_id", "score"]
