@@ -235,6 +235,8 @@ def test_languages_of_held_out_texts(docs, empty):
     found = {r.doc_id: r for r in language_id.predict(docs, model).collect()}
     assert all(found[i].lang_pred == ("de" if i % 3 == 0 else "en") for i in range(1, 40, 2))
     assert {found[i].lang_pred for i in (105, 106, 107, 111)} == {"und"}
+    unseen = docs.sparkSession.createDataFrame([(1, "ж"), (2, "日本"), (3, "1 2")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred in ("de", "en") for r in language_id.predict(unseen, model).collect()} == {1: True, 2: True, 3: False}
     assert language_id.predict(docs, language_id.fit(empty)).where("lang_pred <> 'und'").count() == 0
 
 

@@ -66,13 +66,15 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    # The text goes through the scorer once; one that can't be read is scored as null there.
+    # The text goes through the scorer once; one that can't be read is null there and has no n-grams.  A last
+    # column of ones tells it from a text whose n-grams the model has never seen, which scores 0 for all languages.
     given = docs.select("doc_id", F.when(readable, F.col("text")).alias("text"))
-    scored = score_presence(given, model.weights, LOWER, SIZES, BITS)
-    best = F.array_max("scores")
+    weights = np.hstack((model.weights, np.ones((len(model.weights), 1), np.float32)))
+    scored = score_presence(given, weights, LOWER, SIZES, BITS)
+    scored = scored.select("doc_id", F.slice("scores", 1, len(model.languages)).alias("scores"), (F.element_at("scores", -1) == 0).alias("empty"))
+    best, empty = F.array_max("scores"), F.col("empty")
     place = F.array_position("scores", best).cast("int")
     names = F.array(*[F.lit(x) for x in model.languages])
-    empty = F.forall("scores", lambda x: x == 0)  # only a text without any n-gram scores 0 for all
     return scored.select(
         "doc_id",
         F.when(empty, F.lit(UNKNOWN)).otherwise(F.element_at(names, place)).alias("lang_pred"),
