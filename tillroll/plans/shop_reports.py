@@ -361,14 +361,11 @@ def cohort_retention(spark: SparkSession, data_dir: str, horizon: int = 3) -> Da
 
 def first_purchase_retention(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """Cohorts by month of first order: size and share ordering in months 0..horizon after it."""
-    orders = read_clean_shop(spark, data_dir).orders
-    first = orders.groupBy(F.col("customer_id").alias("_cid")).agg(F.min("order_ts").alias("_first"))
-    members = first.select(F.col("_cid").alias("customer_id"), month_text(F.col("_first")).alias("cohort_month"))
-    activity = orders.join(first, F.col("customer_id") == F.col("_cid")).select(
-        month_text(F.col("_first")).alias("cohort_month"),
-        "customer_id",
-        (month_index(F.col("order_ts")) - month_index(F.col("_first"))).alias("_k"),
-    )
+    orders = read_clean_shop(spark, data_dir).orders.select("customer_id", "order_ts")
+    cohort = month_text(F.col("_first")).alias("cohort_month")
+    members = orders.groupBy("customer_id").agg(F.min("order_ts").alias("_first")).select("customer_id", cohort)
+    dated = with_group_totals(orders, ["customer_id"], {"_first": F.min("order_ts")})
+    activity = dated.select(cohort, "customer_id", (month_index(F.col("order_ts")) - month_index(F.col("_first"))).alias("_k"))
     return _retention(members, activity, horizon)
 
 

@@ -7,12 +7,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _beside_warehouse(master: str, warehouse: str) -> str:
+    """The folder for a session without ``spark.checkpoint.dir``; an error if executors would not share it."""
+    if not master.startswith("local") and warehouse.startswith("file:"):
+        raise ValueError(f"{warehouse} may be a folder of one machine only: set spark.checkpoint.dir to shared storage")
+    return warehouse.rstrip("/") + "/_checkpoints"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, the shared folder for lineage cuts.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
     ``setCheckpointDir``).  A session without one uses a folder beside the tables
-    of ``spark.sql.warehouse.dir``, which all executors share as well.
+    of ``spark.sql.warehouse.dir``; on a cluster that must be shared storage too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -20,7 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        configured = _beside_warehouse(sc.master, spark.conf.get("spark.sql.warehouse.dir"))
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
