@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import (
+    grams,
     language_id,
     mixing,
     near_duplicates,
@@ -278,6 +279,28 @@ def test_rare_insults_count_whatever_the_sample(spark):
         assert scores[1000] >= toxicity.THRESHOLD > scores[1001]
 
 
+def test_nearest_examples_match_all_cosines():
+    rng = np.random.default_rng(5)
+    dense = rng.random((500, 60)) * (rng.random((500, 60)) < 0.1)
+    dense[100:140], dense[7] = dense[99], 0  # ties and a vector without terms
+    dense /= np.maximum(1e-12, np.sqrt((dense**2).sum(1, keepdims=True)))
+    held = [np.flatnonzero(v) for v in dense]
+    index = toxicity.BlockMaxIndex(held, [v[t] for v, t in zip(dense, held)], 60)
+    for query in [*dense[::9], dense[99], np.zeros(60)]:
+        for k in (1, 15, 600):
+            cosines = np.rint(dense @ query * 1e6) / 1e6
+            expected = [i for i in np.lexsort((np.arange(500), -cosines))[:k] if cosines[i] > 0]
+            terms = np.flatnonzero(query)
+            found, near = index.nearest(terms, query[terms], k)
+            assert found.tolist() == expected and np.allclose(near, cosines[expected])
+
+
+def test_examples_are_even_and_bounded(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "if(id % 100 = 0, 'few', 'many') as kind")
+    found = grams.examples(rows, "kind", 600).groupBy("kind").count().collect()
+    assert {r["kind"]: r["count"] for r in found} == {"few": 200, "many": 400}
+
+
 def test_text_statistics(spark):
     rows = [(1, "a b c a b c\nx\nx\n\n#é 1!"), (2, None)]
     found = quality_rules.text_statistics(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()

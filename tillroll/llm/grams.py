@@ -67,13 +67,20 @@ def score_presence(
 
 
 def examples(rows: DataFrame, kind: str | Column, most: int) -> DataFrame:
-    """At most ``most`` rows, as evenly from each kind as there are rows: those with the smallest hash of doc_id."""
+    """At most ``most`` rows, as evenly from each kind as there are rows: those with the smallest hash of doc_id.
+
+    Kinds are few.  Each is counted first, so that only about twice the rows wanted are ranked.
+    """
+    rows = rows.withColumns({"_kind": F.col(kind) if isinstance(kind, str) else kind, "_hash": F.xxhash64("doc_id")})
+    share = F.least(F.lit(1.0), (2 * most + 100) / F.count(F.lit(1)))
+    cuts = rows.groupBy("_kind").agg((-(2.0**63) + share * 2.0**64).alias("_cut"))
     order = Window.partitionBy("_kind").orderBy("_hash", "doc_id")
     return (
-        rows.withColumns({"_kind": F.col(kind) if isinstance(kind, str) else kind, "_hash": F.xxhash64("doc_id")})
+        rows.join(F.broadcast(cuts), "_kind")
+        .where(F.col("_hash") <= F.col("_cut"))
         .withColumn("_place", F.row_number().over(order))
         .where(F.col("_place") <= most)
         .orderBy("_place", "_hash", "doc_id")
         .limit(most)
-        .drop("_kind", "_hash", "_place")
+        .drop("_kind", "_hash", "_cut", "_place")
     )

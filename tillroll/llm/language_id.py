@@ -52,7 +52,11 @@ def solve_landmarks(flags: np.ndarray, targets: np.ndarray, landmarks: int, ridg
 def fit(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, landmarks: int = LANDMARKS) -> LanguageModel:
     """Learn from rows of (doc_id, text, lang)."""
     known = labelled.where("text is not null and lang is not null").select("doc_id", "lang", "text")
-    rows = examples(presence_rows(known, LOWER, SIZES, BITS), "lang", max_examples).toPandas()
+    chosen = examples(known.select("doc_id", "lang").distinct(), "lang", max_examples)
+    # One text for each, as ids may repeat; languages take turns, so that the landmarks hold all of them.
+    learned = known.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
+    rows = presence_rows(learned, LOWER, SIZES, BITS).toPandas().sort_values(["lang", "doc_id"])
+    rows = rows.iloc[rows.groupby("lang").cumcount().argsort(kind="stable")]
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))

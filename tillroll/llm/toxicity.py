@@ -2,20 +2,24 @@
 
 Texts are compared by the TF-IDF cosine over a vocabulary of character sequences
 that tell the labels apart (abusive word stems, mostly), so that a long text's
-ordinary words don't drown them.  The vocabulary and its document frequencies
-are counted over all labelled documents, so a sequence that few of them hold is
-found too.  A block of texts is compared with all examples by one matrix
-product.  The neighbours vote by similarity; votes are weighted by how many
-labelled documents each example stands for.  One more faint neighbour votes with
-the toxic share of the labelled documents that hold the text's terms, and decides
-if no example has any of them.
-
-The examples are at most ``max_examples`` labelled documents, evenly from both
-labels by hash of doc_id; every document is scored on its whole text.
+ordinary words don't drown them.  The nearest examples are found exactly in an
+inverted index: examples lie in blocks, each term knows its largest weight in
+each block, and the blocks are read by falling upper bound until none left can
+hold a nearer example.  The neighbours vote by similarity; votes are weighted by
+how many labelled documents each example stands for.  One more faint neighbour
+votes with the toxic share of the labelled documents that hold the text's terms,
+and decides if no example has any of them.
+
+The vocabulary is learned from every toxic document and as many clean ones (at
+least ``MIN_CLEAN``, taken by hash of doc_id), so a sequence that few toxic
+documents hold is found too; document frequencies are counted over all documents.
+The examples are at most ``max_examples`` of those, evenly from both labels.
+Texts are never shuffled but for the documents learned from.
 
 Defined cases: a null or empty text, and one without any of the terms, scores
 the base rate of such texts; without labels the score is 0; repeated rows give
 repeated results; labels that are null or neither 0 nor 1 are not learned from.
+A very long text counts whole, like any other.
 """
 
 from __future__ import annotations
@@ -29,72 +33,110 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.grams import examples, gram_buckets
+from tillroll.llm.sieve import make_sieve
 from tillroll.llm.text import LOWER, texts
 from tillroll.sources.tables import read_table
 
 GRAM = 5
 BITS = 20
+MIN_CLEAN = 20_000
 MAX_EXAMPLES = 6000
-MAX_TERMS = 2000
+MAX_TERMS = 4000
 MIN_ASSOCIATION = 12.0
 NEIGHBOURS = 15
-BLOCK = 64  # texts scored at once
+BLOCK = 32  # examples that share an upper bound
 THRESHOLD = 0.7
 # Lower case, with ASCII digits, marks and white space all read as one kind of gap.
 _FOLDED = LOWER.copy()
 _FOLDED[[b for b in range(128) if not chr(b).isalpha()]] = 32
 
 
-def _terms(text: np.ndarray) -> np.ndarray:
+def _buckets(text: np.ndarray) -> np.ndarray:
     return gram_buckets(np.concatenate(([32], _FOLDED[text], [32])).astype(np.uint8), GRAM, BITS)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sequences that speak for toxicity, with what all labelled documents tell about them."""
+    """The sequences that speak for toxicity, with what the corpus and its labels tell about them."""
 
     term_of: np.ndarray  # bucket -> term, -1 for the rest
-    idf: np.ndarray
     toxic_share: np.ndarray  # of the labelled documents that hold the term
+    idf: np.ndarray
 
-    def vector(self, text: np.ndarray) -> np.ndarray:
-        """The text's TF-IDF weights, scaled to length one; all 0 without a term."""
-        found = self.term_of[_terms(text)]
-        counts = np.bincount(found[found >= 0], minlength=len(self.idf))
-        weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * self.idf
-        return (weights / max(1e-12, np.sqrt((weights**2).sum()))).astype(np.float32)
+    def terms(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms that a text holds, and how often."""
+        found = self.term_of[_buckets(text)]
+        return np.unique(found[found >= 0], return_counts=True)
+
+    def vector(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text's terms and their TF-IDF weights, scaled to length one."""
+        terms, counts = self.terms(text)
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        return terms, weights / max(1e-12, np.sqrt((weights**2).sum()))
+
+
+class BlockMaxIndex:
+    """Unit vectors as lists of (vector, weight) per term, cut into blocks with their largest weights."""
+
+    def __init__(self, terms: list[np.ndarray], weights: list[np.ndarray], n_terms: int):
+        self.size, self.blocks = len(terms), -(-len(terms) // BLOCK)
+        owner = np.repeat(np.arange(self.size), [len(t) for t in terms])
+        term, weight = (np.concatenate([*x, np.zeros(0, kind)]) for x, kind in ((terms, np.int64), (weights, float)))
+        order = np.lexsort((owner, term))
+        self.owner, self.weight = owner[order], weight[order]
+        cell = term[order].astype(np.int64) * self.blocks + self.owner // BLOCK
+        self.starts = np.searchsorted(cell, np.arange(n_terms * self.blocks + 1))
+        self.largest = np.zeros(n_terms * self.blocks)
+        np.maximum.at(self.largest, cell, self.weight)
+        self.largest = self.largest.reshape(n_terms, self.blocks)
+
+    def _add(self, cosines: np.ndarray, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> None:
+        """Add up the inner products with every vector of the given blocks."""
+        cells = (terms[:, None] * self.blocks + blocks).ravel()
+        first, length = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
+        ends = np.cumsum(length)
+        places = np.arange(ends[-1]) + np.repeat(first - ends + length, length)
+        products = self.weight[places] * np.repeat(np.repeat(weights, len(blocks)), length)
+        cosines += np.bincount(self.owner[places], products, self.size)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k vectors with the largest cosines above 0, to six places, and those; ties to the smaller number."""
+        cosines = np.zeros(self.size)
+        if len(terms) and self.size:
+            bounds = weights @ self.largest[terms]
+            order = np.argsort(-bounds, kind="stable")
+            done, step, least = 0, 4, 1e-6
+            while done < self.blocks and bounds[order[done]] + 1e-6 >= least:
+                self._add(cosines, terms, weights, order[done : done + step])
+                done, step = done + step, step * 2
+                if self.size > k:
+                    least = max(1e-6, np.partition(cosines, self.size - k)[self.size - k])
+        cosines = np.rint(cosines * 1e6) / 1e6
+        found = np.flatnonzero(cosines)
+        found = found[np.argsort(-cosines[found], kind="stable")[:k]]
+        return found, cosines[found]
 
 
 @dataclass(frozen=True)
 class ExampleIndex:
-    """Labelled examples as one column of term weights each."""
+    """Labelled examples to compare texts with."""
 
     vocabulary: Vocabulary
-    vectors: np.ndarray  # (terms, examples)
+    index: BlockMaxIndex
     doc_ids: np.ndarray
     toxic: np.ndarray
     stands_for: np.ndarray
     base_rate: float
 
-    def scores(self, block: list[np.ndarray], k: int) -> list[tuple[float, list[int]]]:
-        """Score and nearest examples of each text; examples without a common term never count."""
-        weights = np.stack([self.vocabulary.vector(t) for t in block])
-        out = [(self.base_rate, [])] * len(block)
-        known = np.flatnonzero(weights.any(1))
-        n = len(self.doc_ids)
-        if not len(known) or not n:
-            return out
-        # Cosines to six places, and the example's place to settle ties.
-        ranks = np.rint(weights[known] @ self.vectors * 1e6).astype(np.int64) * n + np.arange(n - 1, -1, -1)
-        best = -np.sort(-np.partition(ranks, max(0, n - k), axis=1)[:, -k:], axis=1)
-        faint = 0.05 * self.stands_for.min()
-        for i, row in zip(known.tolist(), best):
-            row = row[row >= n]
-            near, cosines = n - 1 - row % n, row // n / 1e6
-            votes = cosines**2 * self.stands_for[near]
-            prior = weights[i].astype(float) ** 2 @ self.vocabulary.toxic_share
-            out[i] = (float((votes @ self.toxic[near] + faint * prior) / (votes.sum() + faint)), self.doc_ids[near[:3]].tolist())
-        return out
+    def score(self, text: np.ndarray, k: int) -> tuple[float, list[int]]:
+        """Score and nearest examples of a text; examples without a common term never count."""
+        terms, weights = self.vocabulary.vector(text)
+        if not len(terms) or not len(self.doc_ids):
+            return self.base_rate, []
+        near, cosines = self.index.nearest(terms, weights, k)
+        votes, faint = cosines**2 * self.stands_for[near], 0.05 * self.stands_for.min()
+        prior = weights**2 @ self.vocabulary.toxic_share[terms]
+        return float((votes @ self.toxic[near] + faint * prior) / (votes.sum() + faint)), self.doc_ids[near[:3]].tolist()
 
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,15 +144,32 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros((2, 1 << BITS), np.int64)
     for batch in batches:
         for text, toxic in zip(texts(batch.column("text")), batch.column("toxic").to_pylist()):
-            seen[toxic, np.unique(_terms(text))] += 1
+            seen[toxic, np.unique(_buckets(text))] += 1
     held = np.flatnonzero(seen.any(0))
     yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[0][held]), pa.array(seen[1][held])], names=["bucket", "clean", "toxic"])
 
 
-def learn_vocabulary(labelled: DataFrame, totals: dict[int, int]) -> Vocabulary:
-    """The terms most associated with toxic texts among all of ``labelled`` (text, toxic); ``totals``: its rows by label."""
-    n = [max(1, totals.get(label, 0)) for label in (0, 1)]
-    seen = labelled.select("text", "toxic").mapInArrow(_holders, "bucket long, clean long, toxic long")
+def _counts(rows: DataFrame) -> list[int]:
+    found = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    return [found.get(0, 0), found.get(1, 0)]
+
+
+def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` (doc_id, toxic) with their texts; other texts stay out of the join."""
+    sieve = make_sieve(chosen.select("doc_id"))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sieve.passes(batch.column("doc_id").to_numpy())))
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    return rows.mapInArrow(sift, "doc_id long, text string").join(chosen, "doc_id")
+
+
+def learn_vocabulary(docs: DataFrame, learned: DataFrame, totals: list[int]) -> Vocabulary:
+    """The terms most associated with toxic texts among ``learned`` (text, toxic); ``totals``: all labels, clean and toxic."""
+    n = [max(1, x) for x in _counts(learned)]
+    seen = learned.select("text", "toxic").mapInArrow(_holders, "bucket long, clean long, toxic long")
     seen = seen.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     # Chi-squared of holding the sequence against the label, both labels weighing the same.
     clean, toxic = F.col("clean") / n[0], F.col("toxic") / n[1]
@@ -119,47 +178,72 @@ def learn_vocabulary(labelled: DataFrame, totals: dict[int, int]) -> Vocabulary:
     chosen = seen.where(toxic > clean).withColumn("strength", strength).where(F.col("strength") >= MIN_ASSOCIATION)
     rows = chosen.orderBy(F.desc("strength"), "bucket").limit(MAX_TERMS).collect()
     buckets, clean, toxic = (np.array([r[c] for r in rows], np.int64) for c in ("bucket", "clean", "toxic"))
+    clean, toxic = clean * (totals[0] / n[0]), toxic * (totals[1] / n[1])
     term_of = np.full(1 << BITS, -1, np.int32)
     term_of[buckets] = np.arange(len(rows))
-    return Vocabulary(term_of, np.log((1 + sum(totals.values())) / (1 + clean + toxic)) + 1, toxic / np.maximum(1, clean + toxic))
+    vocabulary = Vocabulary(term_of, toxic / np.maximum(1e-9, clean + toxic), np.ones(len(rows)))
+    return Vocabulary(term_of, vocabulary.toxic_share, _rarity(docs, vocabulary))
+
+
+def _rarity(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Each term's inverse document frequency over all documents."""
+    shared, n_terms = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary.idf)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(n_terms + 1, np.int64)  # the last counts the documents
+        for batch in batches:
+            held[-1] += batch.num_rows
+            for text in texts(batch.column("text")):
+                held[shared.value.terms(text)[0]] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(n_terms + 1)), pa.array(held)], names=["term", "held"])
+
+    total = np.zeros(n_terms + 1)
+    for row in docs.select("text").mapInArrow(count, "term long, held long").groupBy("term").agg(F.sum("held").alias("held")).collect():
+        total[row["term"]] = row["held"]
+    return np.log((1 + total[-1]) / (1 + total[:-1])) + 1
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
-    """Learn the terms from all labelled documents, and index a bounded, even sample of them."""
-    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    totals = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    vocabulary = learn_vocabulary(labelled, totals)
+    """Learn the terms of toxic documents, and index a bounded, even sample of labelled ones."""
+    known = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    known = known.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    totals = _counts(known)
+    clean_share = max(MIN_CLEAN, totals[1]) / max(1, totals[0])
+    chosen = known.where((F.col("toxic") == 1) | (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < clean_share * 1_000_000))
+    learned = _texts_of(docs, chosen).checkpoint()
+    vocabulary = learn_vocabulary(docs, learned, totals)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.vector(t) for t in texts(batch.column("text"))]
-            terms = [np.flatnonzero(v) for v in found]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), batch.column("toxic"),
-                    pa.array([t.astype("<u4").tobytes() for t in terms], pa.binary()),
-                    pa.array([v[t].astype("<f4").tobytes() for v, t in zip(found, terms)], pa.binary()),
+                    pa.array([t.astype("<i8").tobytes() for t, _ in found], pa.binary()),
+                    pa.array([w.astype("<f8").tobytes() for _, w in found], pa.binary()),
                 ],
                 names=["doc_id", "toxic", "terms", "weights"],
             )
 
+    sample = examples(learned.select("doc_id", "toxic"), "toxic", max_examples).select("doc_id").distinct()
     rows = (
-        docs.join(F.broadcast(examples(known, "toxic", max_examples)), "doc_id")
-        .select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text")
+        learned.join(F.broadcast(sample), "doc_id")  # max_examples ids at most
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))  # ids may repeat
         .mapInArrow(weigh, "doc_id long, toxic int, terms binary, weights binary")
         .toPandas()
-        .sort_values("doc_id")
     )
-    vectors = np.zeros((len(vocabulary.idf), len(rows)), np.float32)
-    for i, (terms, weights) in enumerate(zip(rows["terms"], rows["weights"])):
-        vectors[np.frombuffer(terms, "<u4"), i] = np.frombuffer(weights, "<f4")
+    rows["terms"] = [np.frombuffer(t, "<i8") for t in rows["terms"]]
+    # Examples with the same strongest term lie together, which keeps the blocks' upper bounds close.
+    rows["lead"] = [t[np.frombuffer(w, "<f8").argmax()] if len(t) else -1 for t, w in zip(rows["terms"], rows["weights"])]
+    rows = rows.sort_values(["lead", "doc_id"])
+    index = BlockMaxIndex(list(rows["terms"]), [np.frombuffer(w, "<f8") for w in rows["weights"]], len(vocabulary.idf))
     toxic = rows["toxic"].to_numpy(np.int64)
-    stands_for = np.array([totals.get(label, 0) / max(1, (toxic == label).sum()) for label in (0, 1)])[toxic]
-    empty = stands_for * ~vectors.any(0)
+    stands_for = np.array([totals[label] / max(1, (toxic == label).sum()) for label in (0, 1)])[toxic]
+    empty = stands_for * (rows["lead"].to_numpy() < 0)
     return ExampleIndex(
-        vocabulary, vectors, rows["doc_id"].to_numpy(np.int64), toxic.astype(float), stands_for, float(empty @ toxic / max(1e-9, empty.sum()))
+        vocabulary, index, rows["doc_id"].to_numpy(np.int64), toxic.astype(float), stands_for, float(empty @ toxic / max(1e-9, empty.sum()))
     )
 
 
@@ -169,8 +253,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = NEIGH
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = list(texts(batch.column("text")))
-            found = [x for i in range(0, len(block), BLOCK) for x in shared.value.scores(block[i : i + BLOCK], neighbours)]
+            found = [shared.value.score(text, neighbours) for text in texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array([s for s, _ in found], pa.float64()),
