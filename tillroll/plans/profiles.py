@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import profiling
+from tillroll.operators.dependencies import column_dependencies
 from tillroll.sources.tables import RETAIL_TABLES, read_table
 
 
@@ -35,3 +36,8 @@ def numeric_profile_approx(
 def duplicate_profile(spark: SparkSession, data_dir: str, tables=RETAIL_TABLES) -> DataFrame:
     """Per table: stored rows, distinct rows and exact repeats."""
     return _union([profiling.duplicate_profile(read_table(spark, data_dir, t), t) for t in tables])
+
+
+def flat_sales_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which store-sales columns determine which others, to see how the table can be split without contradictions."""
+    return column_dependencies(read_table(spark, data_dir, "flat_sales"))

@@ -32,6 +32,7 @@ _MODULES = (
     "tillroll.plans.profiles",
     "tillroll.plans.exports",
     "tillroll.plans.baskets",
+    "tillroll.plans.returns",
     "tillroll.plans.sales_cube",
     "tillroll.streaming.changes",
     "tillroll.streaming.live_revenue",
