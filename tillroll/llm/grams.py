@@ -19,8 +19,12 @@ def gram_buckets(text: np.ndarray, size: int, bits: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     code = text[:n].astype(np.uint64)
     for i in range(1, size):
-        code = (code << np.uint64(8)) | text[i : i + n]
-    return ((code + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
+        code <<= np.uint64(8)
+        code |= text[i : i + n]
+    code += np.uint64(size)
+    code *= np.uint64(0x9E3779B97F4A7C15)
+    code >>= np.uint64(64 - bits)
+    return code.view(np.int64)
 
 
 def presence(text: np.ndarray, sizes: tuple[int, ...], bits: int) -> np.ndarray:

@@ -109,12 +109,13 @@ class BlockMaxIndex:
             while done < self.blocks and bounds[order[done]] + 1e-6 >= least:
                 self._add(cosines, terms, weights, order[done : done + step])
                 done, step = done + step, step * 2
-                if self.size > k:
-                    least = max(1e-6, np.partition(cosines, self.size - k)[self.size - k])
-        cosines = np.rint(cosines * 1e6) / 1e6
-        found = np.flatnonzero(cosines)
-        found = found[np.argsort(-cosines[found], kind="stable")[:k]]
-        return found, cosines[found]
+                nearer = cosines[cosines > least]
+                if len(nearer) >= k:
+                    least = np.partition(nearer, len(nearer) - k)[len(nearer) - k]
+        found = np.flatnonzero(cosines > 5e-7)
+        rounded = np.rint(cosines[found] * 1e6) / 1e6
+        first = np.argsort(-rounded, kind="stable")[:k]
+        return found[first], rounded[first]
 
 
 @dataclass(frozen=True)
