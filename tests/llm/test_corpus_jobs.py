@@ -141,6 +141,24 @@ def test_links_of_lines_with_repeated_characters_match_brute_force(spark):
     assert found == {i: sum(a != b and edit_distance(a, b) <= 2 for b in lines) for i, a in enumerate(lines)}
 
 
+def test_edits_grow_with_the_length_of_short_lines(spark):
+    random.seed(3)
+    lines = sorted({"".join(random.choices("ab", k=random.randint(7, 24))) for _ in range(400)})
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: r.n_links for r in repeated_lines.line_classes(docs).collect()}
+    linked = lambda a, b: a != b and edit_distance(a, b) <= min(2, min(len(a), len(b)) // 10)
+    assert found == {i: sum(linked(a, b) for b in lines) for i, a in enumerate(lines)}
+
+
+def test_a_line_linked_only_through_a_later_one_stays(spark):
+    line = "A notice that many pages carry, number {}"
+    docs = spark.createDataFrame([(i, line.format(n)) for i, n in enumerate(("1111", "2222", "1122", "1122"))], "doc_id long, text string")
+    found = {r.doc_id: (r.class_doc_id, r.kept) for r in repeated_lines.line_classes(docs).collect()}
+    assert found == {0: (0, True), 1: (0, True), 2: (0, False), 3: (0, False)}
+    left = repeated_lines.drop_repeated_lines(docs.where("doc_id < 3")).collect()
+    assert {r.doc_id for r in left if r.text} >= {0, 1}
+
+
 def test_mostly_repeated_documents_lose_their_repeated_lines(spark):
     line = lambda d, i: " ".join(f"{w}{d}x{i}" for w in ENGLISH)
     first, second = ([line(d, i) for i in range(10)] for d in (1, 2))

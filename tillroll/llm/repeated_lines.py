@@ -1,8 +1,8 @@
 """Lines that repeat with small edits, by a segment-partition edit join.
 
-Two different lines are linked if at most ``edits`` characters have to be
-inserted, deleted or replaced between them.  Cut a line into ``edits + 1``
-segments: whatever the edits, one segment survives in the other line, at a place
+Two different lines are linked if few characters have to be inserted, deleted or
+replaced between them: one for every ``chars_per_edit`` characters of the shorter
+line, and at most ``edits``.  Cut a line into one segment more than that: whatever the edits, one segment survives in the other line, at a place
 that can shift by no more than the edits around it.  So each line's segments are
 indexed under its length, and probed with the substrings of every line up to
 ``edits`` longer that can match.  Pairs that meet are screened by a parity
@@ -10,11 +10,13 @@ sketch of their characters, of which an edit changes at most two bits, and then
 verified by a bit-parallel edit distance within the band that the edits allow.
 
 Equal lines are one line from the start, whatever their number.  Linked lines
-form a class, and the class is named by its first occurrence.
+form a class, and the class is named by its first occurrence.  A class can chain
+lines that differ more, so a line counts as repeated only if an equal line, or one
+that it is linked to itself, occurs earlier.
 
 Defined cases: lines are split at line feeds; a line without a word is left
-alone and not listed; lines under ``min_chars`` characters match equal lines
-only; a null or empty text has no lines; rows with a null doc_id are left out of
+alone and not listed; lines under ``chars_per_edit`` characters match equal lines
+only, as no edit is allowed for them; a null or empty text has no lines; rows with a null doc_id are left out of
 ``line_classes`` and whole in ``drop_repeated_lines``; other columns pass
 through ``drop_repeated_lines`` and are ignored elsewhere.
 """
@@ -37,7 +39,7 @@ from tillroll.session import checkpoint_root
 from tillroll.sources.tables import read_table
 
 EDITS = 2
-MIN_CHARS = 20
+CHARS_PER_EDIT = 10
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _CELLS = 4 << 20  # characters compared at once
 
@@ -96,7 +98,12 @@ def probes(edits: int) -> Iterator[tuple[int, int, int]]:
                 yield shorter, i, shift
 
 
-def _candidates(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
+def allowed_edits(length: np.ndarray, edits: int, chars_per_edit: int) -> np.ndarray:
+    """How many edits may lie between a line of this length and a longer one."""
+    return np.minimum(edits, length // chars_per_edit)
+
+
+def _candidates(docs: DataFrame, edits: int, chars_per_edit: int) -> DataFrame:
     """(a, b): different lines that share a segment where one must survive, and whose sketches agree."""
     is_index = np.uint64(1 << 39)
 
@@ -104,12 +111,12 @@ def _candidates(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
         for part in slices(batches, "text", SLICE_BYTES):
             lines = _Lines(part)
             _, chosen = np.unique(lines.ids, return_index=True)
-            chosen = chosen[(lines.ends - lines.starts)[chosen] >= min_chars]
+            chosen = chosen[(lines.ends - lines.starts)[chosen] >= chars_per_edit]
             starts, length, sketch = lines.starts[chosen], (lines.ends - lines.starts)[chosen], _sketches(lines, chosen)
             owners, numbers, keys = [], [], []
-            for shorter, i, shift in probes(edits):
-                at, size = segment(length - shorter, i, edits + 1)
-                fits = (length - shorter >= min_chars) & (at + shift >= 0) & (at + shift + size <= length)
+            for few, (shorter, i, shift) in ((few, probe) for few in range(1, edits + 1) for probe in probes(few)):
+                at, size = segment(length - shorter, i, few + 1)
+                fits = (allowed_edits(length - shorter, edits, chars_per_edit) == few) & (at + shift >= 0) & (at + shift + size <= length)
                 begin = (starts + at + shift)[fits]
                 found = span_hashes(lines.sums, begin, begin + size[fits])
                 found = mix(found + ((length[fits] - shorter) * (edits + 1) + i).astype(np.uint64))
@@ -184,28 +191,30 @@ def within_edits(left: list[np.ndarray], right: list[np.ndarray], edits: int) ->
     return (distance <= edits) & (np.abs(m - n) <= edits)
 
 
-def _verified(edits: int):
+def _verified(edits: int, chars_per_edit: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = ([np.frombuffer(t.encode("utf-32-le"), "<u4") for t in batch.column(c).to_pylist()] for c in ("left", "right"))
-            order = np.argsort([len(x) for x in left], kind="stable")
+            lengths = np.array([len(x) for x in left], np.int64)
+            allowed = allowed_edits(np.minimum(lengths, [len(x) for x in right]), edits, chars_per_edit)
+            order = np.lexsort((lengths, allowed))
             good = np.zeros(len(left), bool)
-            first = 0
+            first = np.searchsorted(allowed[order], 1)
             while first < len(order):
-                last = first + 1
-                while last < len(order) and (last + 1 - first) * len(left[order[last]]) <= _CELLS:
+                few, last = allowed[order[first]], first + 1
+                while last < len(order) and allowed[order[last]] == few and (last + 1 - first) * lengths[order[last]] <= _CELLS:
                     last += 1
                 now = order[first:last]
-                good[now] = within_edits([left[i] for i in now], [right[i] for i in now], edits)
+                good[now] = within_edits([left[i] for i in now], [right[i] for i in now], int(few))
                 first = last
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
     return verify
 
 
-def linked_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(a, b): every pair of different lines, by their hashes, within ``edits`` edits of each other."""
-    pairs = _candidates(docs, edits, min_chars).checkpoint()
+def linked_lines(docs: DataFrame, edits: int = EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+    """(a, b): every pair of different lines, by their hashes, with no more edits between them than allowed."""
+    pairs = _candidates(docs, edits, chars_per_edit).checkpoint()
     wanted = make_sieve(pairs.select(F.explode(F.array("a", "b"))))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,28 +229,30 @@ def linked_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS
     found = docs.mapInArrow(fetch, "line long, text string").groupBy("line").agg(F.first("text").alias("text"))
     left = found.select(F.col("line").alias("a"), F.col("text").alias("left"))
     right = found.select(F.col("line").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verified(edits), "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verified(edits, chars_per_edit), "a long, b long")
 
 
-def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per line with a word: its class, how many other texts it is linked to, and whether it is the first.
+def line_classes(docs: DataFrame, edits: int = EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+    """One row per line with a word: its class, how many other texts it is linked to, and whether to keep it.
 
     Columns: doc_id, line_no (from 0), class_doc_id and class_line_no (the
-    class's first occurrence by doc_id and line), n_copies, n_links and kept.
+    class's first occurrence by doc_id and line), n_copies, n_links and kept (no
+    equal or linked line occurs earlier).
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    links = linked_lines(docs, edits, min_chars).checkpoint()
+    links = linked_lines(docs, edits, chars_per_edit).checkpoint()
     members = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    linked = members.join(degree, "node")
 
     lines = docs.mapInArrow(_occurrences, "doc_id long, line_no int, line long")
     distinct = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n_copies"))
-    known = distinct.join(linked, distinct["line"] == linked["node"], "left").where("n_copies > 1 or node is not null").checkpoint()
+    known = distinct.join(members, distinct["line"] == members["node"], "left").where("n_copies > 1 or node is not null").checkpoint()
     heads = known.where("component is not null").groupBy("component").agg(F.min("first").alias("head"))
-    named = known.join(heads, "component", "left").select(
-        F.col("line").alias("_line"), "n_copies", "n_links", F.coalesce("head", "first").alias("head")
+    ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("line")), F.struct(F.col("b").alias("node"), F.col("a").alias("line")))
+    near = links.select(F.inline(ends)).join(known.select("line", "first"), "line")
+    near = near.groupBy(F.col("node").alias("line")).agg(F.count(F.lit(1)).alias("n_links"), F.min("first").alias("near"))
+    named = known.join(heads, "component", "left").join(near, "line", "left").select(
+        F.col("line").alias("_line"), "n_copies", "n_links", F.coalesce("head", "first").alias("head"), F.least("first", F.coalesce("near", "first")).alias("before")
     )
     here = F.struct("doc_id", "line_no")
     joined = lines.join(named.repartition("head"), lines["line"] == named["_line"], "left").withColumn("head", F.coalesce("head", here))
@@ -249,11 +260,11 @@ def line_classes(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS
         "doc_id", "line_no",
         F.col("head.doc_id").alias("class_doc_id"), F.col("head.line_no").alias("class_line_no"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (F.col("head") == here).alias("kept"),
+        (F.coalesce("before", here) == here).alias("kept"),
     )
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, words: int = 5, percent: int = 80) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, chars_per_edit: int = CHARS_PER_EDIT, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without lines that an earlier one holds, give or take ``edits``.
 
     Only a copy of one earlier document is left whole, for whole-document
@@ -264,7 +275,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MI
     """
     elsewhere = ~F.col("kept") & (F.col("class_doc_id") != F.col("doc_id"))
     gone = (
-        line_classes(docs, edits, min_chars)
+        line_classes(docs, edits, chars_per_edit)
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(
             F.collect_list(F.when(~F.col("kept"), F.col("line_no"))).alias("_gone"),
