@@ -50,6 +50,12 @@ def test_phrases_match_brute_force(spark, budget):
     assert sorted(map(tuple, found)) == brute_force(rows, 10, 40)
 
 
+def test_words_spelled_like_their_language(spark):
+    rows = [(i, f"hier {lang} dort {lang} {lang}", lang, "x") for i in range(12) for lang in ("de", "en", "fr", "und", None)]
+    found = phrases.collocations(spark.createDataFrame(rows, SCHEMA), 10, 40).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, 10, 40)
+
+
 def test_groups_keep_to_the_budget():
     in_slot = np.array([5, 0, 5, 1, 45, 3, 10, 2])
     groups = phrases.group_prefixes(in_slot, 10)

@@ -76,7 +76,7 @@ def words_of(batch: pa.RecordBatch) -> Words:
     text = np.repeat(np.arange(len(held)), np.diff(np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in held)]))))
     languages = batch.column("lang").dictionary_encode()
     seeds = np.array([_text_hash(x.encode()) for x in languages.dictionary.to_pylist()], np.uint64)
-    keys = mix(span_hashes(byte_sums(data), starts, ends) ^ seeds[languages.indices.to_numpy()][text])
+    keys = _together(span_hashes(byte_sums(data), starts, ends), seeds[languages.indices.to_numpy()][text])
     return Words(data, starts, ends, text, np.maximum(keys, np.uint64(1)))
 
 
