@@ -1,7 +1,12 @@
 """The sales cube on a small hand-built shop with worked answers."""
 
+import random
+from itertools import product as combinations
+
+import pytest
 from helpers import customer, line, order, product, shop
 
+from tillroll.plans import sales_cube
 from tillroll.plans.sales_cube import DIMENSIONS, shop_sales_cube
 
 
@@ -25,3 +30,25 @@ def test_orders_and_customers_count_once_per_combination(spark):
 
 def test_empty_shop_has_no_rows(spark):
     assert shop_sales_cube(spark, shop(spark)).count() == 0
+
+
+@pytest.mark.parametrize("chunk_rows", [1, sales_cube.CHUNK_ROWS])
+def test_distinct_keys_match_sets_of_keys(spark, chunk_rows):
+    random.seed(5)
+    rows = [(f"K{min(random.randrange(60), 40)}", *(random.choice("abc") for _ in DIMENSIONS)) for _ in range(900)]
+    held = {}
+    for key, *values in rows:
+        for flags in combinations([True, False], repeat=len(DIMENSIONS)):
+            held.setdefault(tuple(v if kept else None for v, kept in zip(values, flags)), set()).add(key)
+    table = spark.createDataFrame(rows, ["key", *DIMENSIONS])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = sales_cube.distinct_keys(table, "key", "n", chunk_rows).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {tuple(r)[:-1]: r.n for r in found} == {cell: len(keys) for cell, keys in held.items()} and len(found) == len(held)
+
+
+def test_only_totals_multiply(spark, sf0001):
+    plan = shop_sales_cube(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1
