@@ -171,3 +171,14 @@ def test_future_and_undatable_orders_dropped(spark):
 def test_zero_quantities_dropped_returns_kept(spark):
     d = shop(spark, lines=[line("I1", "O", "P", 2), line("I2", "O", "P", 0), line("I3", "O", "P", -1), line("I4", "O", "P", None)])
     assert sorted(r.item_id for r in shop_plans.nonzero_quantity_lines(spark, d).collect()) == ["I1", "I3", "I4"]
+
+
+def test_delete_outcomes_do_not_clean_the_shop_again(spark):
+    d = shop(
+        spark, [customer("C1")], [product("P1"), product("P2")],
+        [order("O1", "C1", "2025-03-01 09:00:00", status="CANCELLED"), order("O2", "C1", "2025-03-02 09:00:00")],
+        [line("I1", "O1", "P1"), line("I2", "O1", "P2"), line("I3", "O2", "P2")],
+    )
+    outcome = R.order_delete_cascade(spark, d)
+    assert sorted(_rows(outcome)) == [("orders", "O1", "deleted", 2), ("products", "P1", "deleted", 0), ("products", "P2", "blocked", 0)]
+    assert not [f for f in outcome.inputFiles() if "shop_orders" in f or "order_lines" in f]

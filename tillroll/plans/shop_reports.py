@@ -539,9 +539,11 @@ def order_delete_cascade(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or new_output_dir(spark, "shop-delete")
     clean = read_clean_shop(spark, data_dir)
+    # Cleaned once, then read by the deletes and by their outcomes.
+    kept_orders = spark.read.parquet(sink_parquet(clean.orders.select(*ORDER_COLUMNS), f"{out}/_clean/orders"))
+    kept_lines = spark.read.parquet(sink_parquet(clean.lines.select(*LINE_COLUMNS), f"{out}/_clean/lines"))
     orders, lines, order_outcome = delete_with_dependents(
-        clean.orders.select(*ORDER_COLUMNS), "order_id", F.col("status") == "CANCELLED",
-        clean.lines.select(*LINE_COLUMNS), "order_id",
+        kept_orders, "order_id", F.col("status") == "CANCELLED", kept_lines, "order_id"
     )
     sink_parquet(orders, f"{out}/orders")
     sink_parquet(lines, f"{out}/lines")
