@@ -22,3 +22,20 @@ def test_columns_without_common_rows_hold(spark):
     for rows in ([], [("a", None, None), (None, "X", None)]):
         found = column_dependencies(spark.createDataFrame(rows, SCHEMA)).collect()
         assert len(found) == 6 and all(tuple(r)[2:] == (0, 0, 0, True) for r in found)
+
+
+def test_values_spread_over_many_groups_are_counted_once(spark):
+    rows = [(f"t{i % 7}" if i % 5 else None, f"s{i * i % 11}", float(i % 3)) for i in range(300)]
+    distinct = set(rows)
+
+    def by_hand(of, on):
+        seen = {}
+        for row in distinct:
+            if row[of] is not None and row[on] is not None:
+                seen.setdefault(row[of], []).append(row[on])
+        against = [len(held) - max(map(held.count, held)) for held in seen.values()]
+        return len(seen), sum(len(set(held)) > 1 for held in seen.values()), sum(against), not any(against)
+
+    names = ["town", "state", "tax.rate"]
+    found = column_dependencies(spark.createDataFrame(rows, SCHEMA), group_rows=10).collect()
+    assert {tuple(r) for r in found} == {(a, b, *by_hand(i, j)) for i, a in enumerate(names) for j, b in enumerate(names) if i != j}
