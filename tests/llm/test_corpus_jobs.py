@@ -313,6 +313,24 @@ def test_nearest_examples_match_all_cosines():
             assert found.tolist() == expected and np.allclose(near, cosines[expected])
 
 
+def test_texts_that_read_the_index_together_find_their_own_nearest(monkeypatch):
+    rng = np.random.default_rng(6)
+    dense = np.zeros((700, 90))
+    for i in range(700):  # seven kinds of vectors with terms of their own, so that most blocks are ruled out
+        dense[i, 10 * (i // 100) : 10 * (i // 100) + 12] = rng.random(12) + 0.1
+    dense /= np.sqrt((dense**2).sum(1, keepdims=True))
+    monkeypatch.setattr(toxicity, "SHELF", 2)
+    monkeypatch.setattr(toxicity, "TOGETHER", 9)
+    terms = [np.flatnonzero(v) for v in dense]
+    index = toxicity.BlockMaxIndex(terms, [v[t] for v, t in zip(dense, terms)], 90)
+    queries = [*dense[::13], np.zeros(90)]
+    found = index.nearest_of_each([(np.flatnonzero(q), q[q > 0]) for q in queries], 15)
+    for query, (near, cosines) in zip(queries, found, strict=True):
+        exact = np.rint(dense @ query * 1e6) / 1e6
+        expected = [i for i in np.lexsort((np.arange(700), -exact))[:15] if exact[i] > 0]
+        assert near.tolist() == expected and np.allclose(cosines, exact[expected])
+
+
 def test_examples_are_even_and_bounded(spark):
     rows = spark.range(20_000).selectExpr("id as doc_id", "if(id % 100 = 0, 'few', 'many') as kind")
     found = grams.examples(rows, "kind", 600).groupBy("kind").count().collect()

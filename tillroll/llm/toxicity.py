@@ -4,8 +4,8 @@ Texts are compared by the TF-IDF cosine over a vocabulary of character sequences
 that tell the labels apart (abusive word stems, mostly), so that a long text's
 ordinary words don't drown them.  The nearest examples are found exactly in an
 inverted index: examples lie in blocks, each term knows its largest weight in
-each block, and the blocks are read by falling upper bound until none left can
-hold a nearer example.  The neighbours vote by similarity; votes are weighted by
+each block, and many texts together read the blocks by falling upper bound, each
+leaving out those that can hold no nearer example.  The neighbours vote by similarity; votes are weighted by
 how many labelled documents each example stands for.  One more faint neighbour
 votes with the toxic share of the labelled documents that hold the text's terms,
 and decides if no example has any of them.
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.grams import examples, gram_buckets
 from tillroll.llm.sieve import make_sieve
-from tillroll.llm.text import LOWER, texts
+from tillroll.llm.text import LOWER, slices, texts
 from tillroll.sources.tables import read_table
 
 GRAM = 5
@@ -45,6 +46,10 @@ MAX_TERMS = 4000
 MIN_ASSOCIATION = 12.0
 NEIGHBOURS = 15
 BLOCK = 32  # examples that share an upper bound
+SHELF = 16  # blocks that are read at once
+TOGETHER = 128  # texts that read them together
+SLICE_BYTES = 8 << 20  # of text whose terms are held at once
+SLACK = 1e-3  # more than single precision can lose in a cosine
 THRESHOLD = 0.7
 # Lower case, with ASCII digits, marks and white space all read as one kind of gap.
 _FOLDED = LOWER.copy()
@@ -76,46 +81,82 @@ class Vocabulary:
 
 
 class BlockMaxIndex:
-    """Unit vectors as lists of (vector, weight) per term, cut into blocks with their largest weights."""
+    """Unit vectors, all weights positive, as lists per term, cut into blocks with their largest weights.
+
+    Abusive texts share most terms, so the lists are long: a block holds its part
+    of every list as a row of single-precision weights, and many texts read a shelf
+    of blocks at once.  What may be among the nearest is then weighed exactly.
+    """
 
     def __init__(self, terms: list[np.ndarray], weights: list[np.ndarray], n_terms: int):
-        self.size, self.blocks = len(terms), -(-len(terms) // BLOCK)
-        owner = np.repeat(np.arange(self.size), [len(t) for t in terms])
-        term, weight = (np.concatenate([*x, np.zeros(0, kind)]) for x, kind in ((terms, np.int64), (weights, float)))
-        order = np.lexsort((owner, term))
-        self.owner, self.weight = owner[order], weight[order]
-        cell = term[order].astype(np.int64) * self.blocks + self.owner // BLOCK
-        self.starts = np.searchsorted(cell, np.arange(n_terms * self.blocks + 1))
-        self.largest = np.zeros(n_terms * self.blocks)
-        np.maximum.at(self.largest, cell, self.weight)
-        self.largest = self.largest.reshape(n_terms, self.blocks)
-
-    def _add(self, cosines: np.ndarray, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> None:
-        """Add up the inner products with every vector of the given blocks."""
-        cells = (terms[:, None] * self.blocks + blocks).ravel()
-        first, length = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
+        self.size, self.blocks, self.n_terms = len(terms), -(-len(terms) // BLOCK), n_terms
+        self.ends = np.cumsum([0, *map(len, terms)])
+        self.term, self.weight = (np.concatenate([*x, np.zeros(0, kind)]) for x, kind in ((terms, np.int64), (weights, float)))
+        owner = np.repeat(np.arange(self.size), np.diff(self.ends))
+        self.largest = np.zeros((n_terms, self.blocks), np.float32)
+        np.maximum.at(self.largest, (self.term, owner // BLOCK), self.weight.astype(np.float32))
+
+    @cached_property
+    def shelves(self) -> list[np.ndarray]:
+        """The lists of ``SHELF`` blocks each, a row per term; made once in every worker."""
+        found = []
+        for first in range(0, self.size, SHELF * BLOCK):
+            last = min(self.size, first + SHELF * BLOCK)
+            held = slice(self.ends[first], self.ends[last])
+            lists = np.zeros((self.n_terms, last - first), np.float32)
+            lists[self.term[held], np.repeat(np.arange(last - first), np.diff(self.ends[first : last + 1]))] = self.weight[held]
+            found.append(lists)
+        return found
+
+    def _exact(self, found: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The cosines of some vectors, none of them empty, in double precision."""
+        query = np.zeros(self.n_terms)
+        query[terms] = weights
+        length = self.ends[found + 1] - self.ends[found]
         ends = np.cumsum(length)
-        places = np.arange(ends[-1]) + np.repeat(first - ends + length, length)
-        products = self.weight[places] * np.repeat(np.repeat(weights, len(blocks)), length)
-        cosines += np.bincount(self.owner[places], products, self.size)
+        places = np.arange(ends[-1]) + np.repeat(self.ends[found] - ends + length, length)
+        return np.add.reduceat(query[self.term[places]] * self.weight[places], ends - length)
+
+    def _near(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> np.ndarray:
+        """Cosines up to ``SLACK``, 0 where the block's bound rules the vector out of the k nearest."""
+        used = np.unique(np.concatenate([terms for terms, _ in queries]))
+        asked = np.zeros((len(queries), len(used)), np.float32)
+        for row, (terms, weights) in zip(asked, queries):
+            row[np.searchsorted(used, terms)] = weights
+        every = len(used) == self.n_terms
+        bounds = asked @ (self.largest if every else self.largest[used])
+        bounds = np.maximum.reduceat(bounds, np.arange(0, self.blocks, SHELF), axis=1)
+        cosines, best = np.zeros((len(queries), self.size), np.float32), np.zeros((len(queries), k), np.float32)
+        for shelf in np.argsort(-bounds.sum(0), kind="stable").tolist():
+            rows = np.flatnonzero(bounds[:, shelf] + SLACK >= best[:, 0])
+            if len(rows):
+                lists = self.shelves[shelf]
+                near = asked[rows] @ (lists if every else lists[used])
+                cosines[rows, shelf * SHELF * BLOCK : shelf * SHELF * BLOCK + near.shape[1]] = near
+                both = np.concatenate((best[rows], near), axis=1)
+                best[rows] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
+        cosines[cosines < best[:, :1] - SLACK] = 0
+        return cosines
+
+    def nearest_of_each(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each (terms, weights) the k vectors with the largest cosines above 0, to six places, and those; ties to the smaller number."""
+        nearest = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+        # Texts with about as many terms go together, so that short ones read few lists.
+        asked = sorted((i for i, (terms, _) in enumerate(queries) if len(terms) and self.size), key=lambda i: len(queries[i][0]))
+        for first in range(0, len(asked), TOGETHER):
+            some = asked[first : first + TOGETHER]
+            for i, cosines in zip(some, self._near([queries[i] for i in some], k)):
+                found = np.flatnonzero(cosines)
+                if len(found):
+                    rounded = np.rint(self._exact(found, *queries[i]) * 1e6) / 1e6
+                    first_k = np.argsort(-rounded, kind="stable")[:k]
+                    first_k = first_k[rounded[first_k] > 0]
+                    nearest[i] = found[first_k], rounded[first_k]
+        return nearest
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k vectors with the largest cosines above 0, to six places, and those; ties to the smaller number."""
-        cosines = np.zeros(self.size)
-        if len(terms) and self.size:
-            bounds = weights @ self.largest[terms]
-            order = np.argsort(-bounds, kind="stable")
-            done, step, least = 0, 4, 1e-6
-            while done < self.blocks and bounds[order[done]] + 1e-6 >= least:
-                self._add(cosines, terms, weights, order[done : done + step])
-                done, step = done + step, step * 2
-                nearer = cosines[cosines > least]
-                if len(nearer) >= k:
-                    least = np.partition(nearer, len(nearer) - k)[len(nearer) - k]
-        found = np.flatnonzero(cosines > 5e-7)
-        rounded = np.rint(cosines[found] * 1e6) / 1e6
-        first = np.argsort(-rounded, kind="stable")[:k]
-        return found[first], rounded[first]
+        """The k nearest vectors of one text."""
+        return self.nearest_of_each([(terms, weights)], k)[0]
 
 
 @dataclass(frozen=True)
@@ -129,12 +170,14 @@ class ExampleIndex:
     stands_for: np.ndarray
     base_rate: float
 
-    def score(self, text: np.ndarray, k: int) -> tuple[float, list[int]]:
-        """Score and nearest examples of a text; examples without a common term never count."""
-        terms, weights = self.vocabulary.vector(text)
+    def scores(self, found: list[np.ndarray], k: int) -> list[tuple[float, list[int]]]:
+        """Score and nearest examples of each text; examples without a common term never count."""
+        vectors = [self.vocabulary.vector(text) for text in found]
+        return [self._vote(*vector, *near) for vector, near in zip(vectors, self.index.nearest_of_each(vectors, k))]
+
+    def _vote(self, terms: np.ndarray, weights: np.ndarray, near: np.ndarray, cosines: np.ndarray) -> tuple[float, list[int]]:
         if not len(terms) or not len(self.doc_ids):
             return self.base_rate, []
-        near, cosines = self.index.nearest(terms, weights, k)
         votes, faint = cosines**2 * self.stands_for[near], 0.05 * self.stands_for.min()
         prior = weights**2 @ self.vocabulary.toxic_share[terms]
         return float((votes @ self.toxic[near] + faint * prior) / (votes.sum() + faint)), self.doc_ids[near[:3]].tolist()
@@ -253,8 +296,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = NEIGH
     shared = docs.sparkSession.sparkContext.broadcast(index)  # its size is bounded by max_examples and MAX_TERMS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.score(text, neighbours) for text in texts(batch.column("text"))]
+        for batch in slices(batches, "text", SLICE_BYTES):
+            found = shared.value.scores(list(texts(batch.column("text"))), neighbours)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array([s for s, _ in found], pa.float64()),
