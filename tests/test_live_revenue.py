@@ -68,3 +68,18 @@ def test_a_micro_batch_that_runs_again_counts_once(spark, sf0001):
     for _ in range(2):
         live_revenue.add_to_totals(spark, table, sold.where(~half), 1)
     assert rows_of(live_revenue.current_totals(spark, table)) == rows_of(batch_totals(spark, sf0001))
+
+
+def test_arrivals_are_kept_in_files_and_merged(spark, monkeypatch):
+    monkeypatch.setattr(live_revenue, "MERGE", 2)
+    data = shop(spark, [customer("C1")], [product("P1")], [order("O0", "C1")], [line("I0", "O1", "P1")])
+    work = tempfile.mkdtemp(prefix="tillroll-merged-")
+    for i in range(1, 6):
+        query = live_revenue.run_revenue_stream(spark, data, f"{work}/totals", f"{work}/checkpoint")
+        assert not query.lastProgress["stateOperators"]
+        # Each delivery repeats the first line and brings the order that the line before it waits for.
+        add_file(spark, data, "shop_orders", [order(f"O{i}", "C1"), order("O0", "C1")])
+        add_file(spark, data, "order_lines", [line(f"I{i}", f"O{i + 1}", "P1"), line("I0", "O1", "P1")])
+    live_revenue.run_revenue_stream(spark, data, f"{work}/totals", f"{work}/checkpoint")
+    assert [r.lines for r in live_revenue.current_totals(spark, f"{work}/totals").collect()] == [5]
+    assert rows_of(live_revenue.current_totals(spark, f"{work}/totals")) == rows_of(batch_totals(spark, data))
