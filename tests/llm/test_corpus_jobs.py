@@ -150,6 +150,15 @@ def test_edits_grow_with_the_length_of_short_lines(spark):
     assert found == {i: sum(linked(a, b) for b in lines) for i, a in enumerate(lines)}
 
 
+def test_links_of_one_template_cost_rows_in_proportion_to_its_lines(spark):
+    lines = [f"Page {i:02d} of the catalogue that every shop has on its counter" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert repeated_lines.linked_lines(docs).count() <= 1000
+    found = repeated_lines.line_classes(docs).collect()
+    assert {(r.class_doc_id, r.n_links, r.kept) for r in found} == {(0, 99, True), (0, 99, False)}
+    assert [r.doc_id for r in found if r.kept] == [0]
+
+
 def test_a_line_linked_only_through_a_later_one_stays(spark):
     line = "A notice that many pages carry, number {}"
     docs = spark.createDataFrame([(i, line.format(n)) for i, n in enumerate(("1111", "2222", "1122", "1122"))], "doc_id long, text string")

@@ -5,9 +5,12 @@ replaced between them: one for every ``chars_per_edit`` characters of the shorte
 line, and at most ``edits``.  Cut a line into one segment more than that: whatever the edits, one segment survives in the other line, at a place
 that can shift by no more than the edits around it.  So each line's segments are
 indexed under its length, and probed with the substrings of every line up to
-``edits`` longer that can match.  Pairs that meet are screened by a parity
-sketch of their characters, of which an edit changes at most two bits, and then
-verified by a bit-parallel edit distance within the band that the edits allow.
+``edits`` longer that can match.  Lines that meet are screened by a parity
+sketch of their characters, of which an edit changes at most two bits.  The rest
+come together with their texts, and each pair is verified where its smallest
+common key puts it, by a bit-parallel edit distance within the band that the edits
+allow.  A task reports what each line is linked to in one row, not in one per
+pair, so many lines from one template cost rows in proportion to their number.
 
 Equal lines are one line from the start, whatever their number.  Linked lines
 form a class, and the class is named by its first occurrence.  A class can chain
@@ -42,6 +45,9 @@ EDITS = 2
 CHARS_PER_EDIT = 10
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _CELLS = 4 << 20  # characters compared at once
+_PAIRS = 1 << 16  # pairs verified at once, or those of one block
+_IS_INDEX = np.uint64(1 << 39)
+_MET = pa.schema([("key", pa.int64()), ("line", pa.int64()), ("text", pa.string()), ("doc_id", pa.int64()), ("line_no", pa.int32())])
 
 
 class _Lines:
@@ -77,11 +83,11 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sketches(lines: _Lines, chosen: np.ndarray) -> np.ndarray:
-    """64 parity bits per line: is the number of characters that hash to the bit odd?"""
-    bits = np.uint64(1) << (mix(lines.codes.astype(np.uint64)) >> np.uint64(58))
+def _parities(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64 parity bits per span: is the number of tokens that hash to the bit odd?"""
+    bits = np.uint64(1) << (mix(tokens) >> np.uint64(58))
     upto = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)))
-    return upto[lines.ends[chosen]] ^ upto[lines.starts[chosen]]
+    return upto[ends] ^ upto[starts]
 
 
 def segment(length: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,25 +109,34 @@ def allowed_edits(length: np.ndarray, edits: int, chars_per_edit: int) -> np.nda
     return np.minimum(edits, length // chars_per_edit)
 
 
-def _candidates(docs: DataFrame, edits: int, chars_per_edit: int) -> DataFrame:
-    """(a, b): different lines that share a segment where one must survive, and whose sketches agree."""
-    is_index = np.uint64(1 << 39)
+def _segment_keys(lines: _Lines, starts: np.ndarray, shorter: np.ndarray, i: int, shift: int, few: int, edits: int) -> np.ndarray:
+    """The keys of what lies, moved by ``shift``, where lines of length ``shorter`` have their i-th segment."""
+    at, size = segment(shorter, i, few + 1)
+    found = span_hashes(lines.sums, starts + at + shift, starts + at + shift + size)
+    return mix(found + (shorter * (edits + 1) + i).astype(np.uint64))
+
+
+def _fits(length: np.ndarray, shorter: np.ndarray, i: int, shift: int, few: int) -> np.ndarray:
+    at, size = segment(shorter, i, few + 1)
+    return (at + shift >= 0) & (at + shift + size <= length)
+
+
+def _meetings(docs: DataFrame, edits: int, chars_per_edit: int) -> DataFrame:
+    """(key, line): lines that share a segment where one must survive with a line whose sketch agrees."""
 
     def send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
             lines = _Lines(part)
             _, chosen = np.unique(lines.ids, return_index=True)
             chosen = chosen[(lines.ends - lines.starts)[chosen] >= chars_per_edit]
-            starts, length, sketch = lines.starts[chosen], (lines.ends - lines.starts)[chosen], _sketches(lines, chosen)
+            starts, length = lines.starts[chosen], (lines.ends - lines.starts)[chosen]
+            sketch = _parities(lines.codes.astype(np.uint64), starts, lines.ends[chosen])
             owners, numbers, keys = [], [], []
             for few, (shorter, i, shift) in ((few, probe) for few in range(1, edits + 1) for probe in probes(few)):
-                at, size = segment(length - shorter, i, few + 1)
-                fits = (allowed_edits(length - shorter, edits, chars_per_edit) == few) & (at + shift >= 0) & (at + shift + size <= length)
-                begin = (starts + at + shift)[fits]
-                found = span_hashes(lines.sums, begin, begin + size[fits])
-                found = mix(found + ((length[fits] - shorter) * (edits + 1) + i).astype(np.uint64))
-                own = is_index if shorter == shift == 0 else np.uint64(0)
-                keys.append((found & ~is_index) | own)
+                fits = (allowed_edits(length - shorter, edits, chars_per_edit) == few) & _fits(length, length - shorter, i, shift, few)
+                found = _segment_keys(lines, starts[fits], length[fits] - shorter, i, shift, few, edits)
+                own = _IS_INDEX if shorter == shift == 0 else np.uint64(0)
+                keys.append((found & ~_IS_INDEX) | own)
                 owners.append(lines.ids[chosen][fits])
                 numbers.append(sketch[fits])
             key = np.concatenate(keys)
@@ -129,30 +144,43 @@ def _candidates(docs: DataFrame, edits: int, chars_per_edit: int) -> DataFrame:
 
     def receive(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, sketch, code = unpacked(batches, 0, 5, places=False)
-        key = code & ~is_index
+        key = code & ~_IS_INDEX
         order = np.lexsort((owner, key))
         once = np.ones(len(order), bool)  # a line that many slices hold counts once per key
         once[1:] = (owner[order][1:] != owner[order][:-1]) | (key[order][1:] != key[order][:-1])
         indexed = np.zeros(len(order), bool)
         if len(order):  # of equal entries any may be the index entry: a line of one repeated character probes its own segments
-            indexed[order[once]] = np.logical_or.reduceat((code & is_index > 0)[order], np.flatnonzero(once))
+            indexed[order[once]] = np.logical_or.reduceat((code & _IS_INDEX > 0)[order], np.flatnonzero(once))
         order = order[once]
         _, starts, lengths = groups(key[order])
-        pairs = [np.zeros((2, 0), np.int64)]
+        met = np.zeros(len(owner), bool)
         for start, n in zip(starts[lengths > 1].tolist(), lengths[lengths > 1].tolist()):
             mine = order[start : start + n]
             rows = mine[indexed[mine]]
             for first in range(0, len(rows), max(1, _CELLS // n)):
                 block = rows[first : first + max(1, _CELLS // n)]
                 near = np.bitwise_count(sketch[block][:, None] ^ sketch[mine][None, :]) <= 2 * edits
-                i, j = np.nonzero(near)
-                a, b = owner[block[i]], owner[mine[j]]
-                if (a != b).any():
-                    pairs.append(np.stack((np.minimum(a, b), np.maximum(a, b)))[:, a != b])
-        low, high = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
+                near &= block[:, None] != mine[None, :]
+                met[block[near.any(1)]] = True
+                met[mine[near.any(0)]] = True
+        yield pa.RecordBatch.from_arrays([pa.array(key[met].view(np.int64)), pa.array(owner[met])], names=["key", "line"])
 
-    return exchange(docs, send, receive, "a long, b long").distinct()
+    return exchange(docs, send, receive, "key long, line long")
+
+
+def _smallest_common_key(lines: _Lines, a: np.ndarray, b: np.ndarray, edits: int, chars_per_edit: int) -> np.ndarray:
+    """For each pair of lines the smallest key under which both were sent, or the largest number."""
+    length = lines.ends - lines.starts
+    short, long = np.where(length[a] <= length[b], a, b), np.where(length[a] <= length[b], b, a)
+    allowed, longer = allowed_edits(length[short], edits, chars_per_edit), length[long] - length[short]
+    least = np.full(len(a), 2**64 - 1, np.uint64)
+    for few, (shorter, i, shift) in ((few, probe) for few in range(1, edits + 1) for probe in probes(few)):
+        at = np.flatnonzero((allowed == few) & (longer == shorter) & _fits(length[long], length[short], i, shift, few))
+        for index, probe in ((short, long), (long, short))[: 2 if shorter == 0 else 1]:
+            own = _segment_keys(lines, lines.starts[index[at]], length[short[at]], i, 0, few, edits)
+            same = own == _segment_keys(lines, lines.starts[probe[at]], length[short[at]], i, shift, few, edits)
+            least[at[same]] = np.minimum(least[at[same]], own[same] & (_IS_INDEX - np.uint64(1)))
+    return least
 
 
 def within_edits(left: list[np.ndarray], right: list[np.ndarray], edits: int) -> np.ndarray:
@@ -191,45 +219,114 @@ def within_edits(left: list[np.ndarray], right: list[np.ndarray], edits: int) ->
     return (distance <= edits) & (np.abs(m - n) <= edits)
 
 
-def _verified(edits: int, chars_per_edit: int):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = ([np.frombuffer(t.encode("utf-32-le"), "<u4") for t in batch.column(c).to_pylist()] for c in ("left", "right"))
-            lengths = np.array([len(x) for x in left], np.int64)
-            allowed = allowed_edits(np.minimum(lengths, [len(x) for x in right]), edits, chars_per_edit)
-            order = np.lexsort((lengths, allowed))
-            good = np.zeros(len(left), bool)
-            first = np.searchsorted(allowed[order], 1)
-            while first < len(order):
-                few, last = allowed[order[first]], first + 1
-                while last < len(order) and allowed[order[last]] == few and (last + 1 - first) * lengths[order[last]] <= _CELLS:
-                    last += 1
-                now = order[first:last]
-                good[now] = within_edits([left[i] for i in now], [right[i] for i in now], int(few))
-                first = last
-            yield batch.select(["a", "b"]).filter(pa.array(good))
-
-    return verify
+def _close(lines: _Lines, a: np.ndarray, b: np.ndarray, edits: int, chars_per_edit: int) -> np.ndarray:
+    """For each pair of lines: are there no more edits between them than allowed?"""
+    lengths = lines.ends - lines.starts
+    allowed = allowed_edits(np.minimum(lengths[a], lengths[b]), edits, chars_per_edit)
+    order = np.lexsort((lengths[a], allowed))
+    good = np.zeros(len(a), bool)
+    first = np.searchsorted(allowed[order], 1)
+    while first < len(order):
+        few, last = allowed[order[first]], first + 1
+        while last < len(order) and allowed[order[last]] == few and (last + 1 - first) * lengths[a[order[last]]] <= _CELLS:
+            last += 1
+        now = order[first:last]
+        left, right = ([lines.codes[lines.starts[i] : lines.ends[i]] for i in side[now].tolist()] for side in (a, b))
+        good[now] = within_edits(left, right, int(few))
+        first = last
+    return good
+
+
+class _Links:
+    """What the links found so far make of the lines of one task."""
+
+    def __init__(self, rank: np.ndarray):
+        self.rank = rank  # the lines' places in the order of their first occurrences
+        self.count, self.near, self.root = np.zeros(len(rank), np.int64), np.full(len(rank), len(rank)), np.arange(len(rank))
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        for one, other in ((a, b), (b, a)):
+            self.count += np.bincount(one, minlength=len(self.count))
+            np.minimum.at(self.near, one, self.rank[other])
+        while (apart := self.root[a] != self.root[b]).any():
+            a, b = a[apart], b[apart]
+            np.minimum.at(self.root, np.maximum(self.root[a], self.root[b]), np.minimum(self.root[a], self.root[b]))
+            while (self.root[self.root] != self.root).any():
+                self.root = self.root[self.root]
+
+
+def _near_pairs(lines: _Lines, who: np.ndarray, keys: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of (a, b, key): pairs of lines under one key that their sketches do not rule out."""
+    codes = lines.codes.astype(np.uint64)
+    single = _parities(codes, lines.starts, lines.ends)
+    double = _parities(codes[:-1] << np.uint64(32) | codes[1:], lines.starts, lines.ends - 1)  # an edit changes at most four bits
+    order, starts, lengths = groups(keys)
+    held, size = [], 0
+    for start, n in zip(starts.tolist(), lengths.tolist()):
+        mine = np.unique(who[order[start : start + n]])
+        for first in range(0, len(mine), max(1, _CELLS // n)):
+            block = mine[first : first + max(1, _CELLS // n)]
+            near = np.bitwise_count(single[block][:, None] ^ single[mine][None, :]) <= 2 * edits
+            near &= np.bitwise_count(double[block][:, None] ^ double[mine][None, :]) <= 4 * edits
+            i, j = np.nonzero(near & (block[:, None] < mine[None, :]))
+            held.append((block[i], mine[j], np.full(len(i), keys[order[start]])))
+            size += len(i)
+            if size >= _PAIRS:
+                yield tuple(np.concatenate(x) for x in zip(*held))
+                held, size = [], 0
+    if size:
+        yield tuple(np.concatenate(x) for x in zip(*held))
 
 
 def linked_lines(docs: DataFrame, edits: int = EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
-    """(a, b): every pair of different lines, by their hashes, with no more edits between them than allowed."""
-    pairs = _candidates(docs, edits, chars_per_edit).checkpoint()
-    wanted = make_sieve(pairs.select(F.explode(F.array("a", "b"))))
+    """What the lines with links, by their hashes, are linked to; a line may have several rows.
+
+    Columns: line; root, a line of the same class; n_links, of which the sum over
+    the line's rows counts; near_doc_id and near_line_no, of which the smallest is
+    the first occurrence of a line that it is linked to.
+    """
+    met = _meetings(docs, edits, chars_per_edit).checkpoint()
+    wanted = make_sieve(met.select("line"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
             lines = _Lines(part)
-            ids, at = np.unique(lines.ids, return_index=True)
-            held = wanted.passes(ids)
+            doc_ids = part.column("doc_id").to_numpy()[lines.doc]
+            held = np.flatnonzero(wanted.passes(lines.ids))
+            held = held[np.lexsort((lines.number[held], doc_ids[held], lines.ids[held]))]
+            ids, at = np.unique(lines.ids[held], return_index=True)
+            at = held[at]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[held]), pa.array([lines.text(i) for i in at[held]], pa.string())], names=["line", "text"]
+                [pa.array(ids), pa.array([lines.text(i) for i in at], pa.string()), pa.array(doc_ids[at]), pa.array(lines.number[at].astype(np.int32))],
+                names=["line", "text", "doc_id", "line_no"],
             )
 
-    found = docs.mapInArrow(fetch, "line long, text string").groupBy("line").agg(F.first("text").alias("text"))
-    left = found.select(F.col("line").alias("a"), F.col("text").alias("left"))
-    right = found.select(F.col("line").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verified(edits, chars_per_edit), "a long, b long")
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, _MET)
+        if not rows.num_rows:
+            return
+        ids, at, who = np.unique(rows["line"].to_numpy(), return_index=True, return_inverse=True)
+        distinct = rows.select(["text", "doc_id", "line_no"]).take(pa.array(at))
+        lines, doc_ids, numbers = _Lines(distinct), distinct["doc_id"].to_numpy(), distinct["line_no"].to_numpy()
+        by_place = np.lexsort((numbers, doc_ids))
+        links = _Links(np.argsort(by_place))
+        for a, b, key in _near_pairs(lines, who, rows["key"].to_numpy().view(np.uint64), edits):
+            here = _smallest_common_key(lines, a, b, edits, chars_per_edit) == key  # a pair may meet under several keys
+            a, b = a[here], b[here]
+            close = _close(lines, a, b, edits, chars_per_edit)
+            links.add(a[close], b[close])
+        linked = np.flatnonzero(links.count)
+        near = by_place[links.near[linked]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (ids[linked], ids[links.root[linked]], links.count[linked], doc_ids[near], numbers[near])],
+            names=["line", "root", "n_links", "near_doc_id", "near_line_no"],
+        )
+
+    found = docs.mapInArrow(fetch, "line long, text string, doc_id long, line_no int").groupBy("line").agg(
+        F.first("text").alias("text"), F.min(F.struct("doc_id", "line_no")).alias("first")
+    )
+    together = met.join(found, "line").select("key", "line", "text", "first.*").repartition("key")
+    return together.mapInArrow(link, "line long, root long, n_links long, near_doc_id long, near_line_no int")
 
 
 def line_classes(docs: DataFrame, edits: int = EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
@@ -242,15 +339,14 @@ def line_classes(docs: DataFrame, edits: int = EDITS, chars_per_edit: int = CHAR
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     links = linked_lines(docs, edits, chars_per_edit).checkpoint()
-    members = components(links)
+    members = components(links.select(F.col("line").alias("a"), F.col("root").alias("b")))
 
     lines = docs.mapInArrow(_occurrences, "doc_id long, line_no int, line long")
     distinct = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n_copies"))
     known = distinct.join(members, distinct["line"] == members["node"], "left").where("n_copies > 1 or node is not null").checkpoint()
     heads = known.where("component is not null").groupBy("component").agg(F.min("first").alias("head"))
-    ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("line")), F.struct(F.col("b").alias("node"), F.col("a").alias("line")))
-    near = links.select(F.inline(ends)).join(known.select("line", "first"), "line")
-    near = near.groupBy(F.col("node").alias("line")).agg(F.count(F.lit(1)).alias("n_links"), F.min("first").alias("near"))
+    place = F.struct(F.col("near_doc_id").alias("doc_id"), F.col("near_line_no").alias("line_no"))
+    near = links.groupBy("line").agg(F.sum("n_links").alias("n_links"), F.min(place).alias("near"))
     named = known.join(heads, "component", "left").join(near, "line", "left").select(
         F.col("line").alias("_line"), "n_copies", "n_links", F.coalesce("head", "first").alias("head"), F.least("first", F.coalesce("near", "first")).alias("before")
     )
